@@ -38,26 +38,42 @@ def group_modes(df: DataFrame, col: str, by: str) -> DataFrame:
                       "n_sizes")
 
 
+def mean_fill(df: DataFrame, col: str, by: str) -> DataFrame:
+    return df.groupBy(by).agg(F.avg(col).alias(f"__fill_{col}"))
+
+
+def mode_fill(df: DataFrame, col: str, by: str) -> DataFrame:
+    return group_mode(df, [by], col).select(by, F.col("mode").alias(f"__fill_{col}"))
+
+
+def median_fill(df: DataFrame, col: str, by: str) -> DataFrame:
+    return quantiles_wide(df, [by], col, [0.5], [f"__fill_{col}"]).drop("n")
+
+
+def _fill_null(df: DataFrame, col: str) -> DataFrame:
+    fill = f"__fill_{col}"
+    return df.withColumn(col, F.coalesce(F.col(col), F.col(fill))).drop(fill)
+
+
+def _fill_zero(df: DataFrame, col: str) -> DataFrame:
+    fill = f"__fill_{col}"
+    return df.withColumn(
+        col, F.when(F.col(col) == 0, F.col(fill)).otherwise(F.col(col))).drop(fill)
+
+
 def impute_group_mean(df: DataFrame, col: str, by: str) -> DataFrame:
     """A null takes its group's mean; a group with no value stays null."""
-    stats = df.groupBy(by).agg(F.avg(col).alias("__fill"))
-    out = attach(df, stats, [by])
-    return out.withColumn(col, F.coalesce(F.col(col), F.col("__fill"))).drop("__fill")
+    return _fill_null(attach(df, mean_fill(df, col, by), [by]), col)
 
 
 def impute_group_mode(df: DataFrame, col: str, by: str) -> DataFrame:
     """A null takes its group's most frequent value; a group with no value stays null."""
-    stats = group_mode(df, [by], col).select(by, F.col("mode").alias("__fill"))
-    out = attach(df, stats, [by])
-    return out.withColumn(col, F.coalesce(F.col(col), F.col("__fill"))).drop("__fill")
+    return _fill_null(attach(df, mode_fill(df, col, by), [by]), col)
 
 
 def replace_zero_group_median(df: DataFrame, col: str, by: str) -> DataFrame:
     """Exactly 0 takes its group's median, the zeros included in it; null stays null."""
-    stats = quantiles_wide(df, [by], col, [0.5], ["__fill"]).drop("n")
-    out = attach(df, stats, [by])
-    return out.withColumn(
-        col, F.when(F.col(col) == 0, F.col("__fill")).otherwise(F.col(col))).drop("__fill")
+    return _fill_zero(attach(df, median_fill(df, col, by), [by]), col)
 
 
 def replace_zero_mean(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
@@ -77,8 +93,14 @@ def normalize_fat_content(df: DataFrame, col: str = S.FAT) -> DataFrame:
 
 def clean_training_rows(df: DataFrame) -> DataFrame:
     """The training repairs: weights by item-type mean, sizes by outlet-type mode, fat
-    spellings unified, zero visibility by item-type median. Statistics use raw values."""
-    out = impute_group_mean(df, S.WEIGHT, S.ITEM_TYPE)
-    out = impute_group_mode(out, S.SIZE, S.OUTLET_TYPE)
-    out = normalize_fat_content(out)
-    return replace_zero_group_median(out, S.VISIBILITY, S.ITEM_TYPE)
+    spellings unified, zero visibility by item-type median.
+
+    All three statistics come from the raw input rows, which are cached because four
+    aggregations read them.
+    """
+    df = df.cache()
+    out = attach(df, mean_fill(df, S.WEIGHT, S.ITEM_TYPE), [S.ITEM_TYPE])
+    out = attach(out, median_fill(df, S.VISIBILITY, S.ITEM_TYPE), [S.ITEM_TYPE])
+    out = attach(out, mode_fill(df, S.SIZE, S.OUTLET_TYPE), [S.OUTLET_TYPE])
+    out = _fill_zero(_fill_null(_fill_null(out, S.WEIGHT), S.SIZE), S.VISIBILITY)
+    return normalize_fat_content(out).select(*df.columns)

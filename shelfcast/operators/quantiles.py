@@ -21,6 +21,10 @@ from shelfcast.operators.joins import attach
 # than ACCURACY are ranked whole (at most ACCURACY distinct values in one window).
 ACCURACY = 20_000
 
+# Largest group that Spark's exact percentile may hold in one task (its distinct values are
+# kept in memory there). Larger groups use the sketch bracket.
+ONE_TASK_GROUP_ROWS = 2_000_000
+
 
 def _key_cols(keys: list[str]) -> list[str]:
     return keys if keys else ["__all"]
@@ -39,7 +43,14 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column,
     if not keys:
         base = base.withColumn("__all", F.lit(0))
     gk = _key_cols(keys)
-    base = base.where(F.col("__v").isNotNull())
+    base = base.where(F.col("__v").isNotNull()).cache()  # read by several aggregations
+    largest = base.groupBy(*gk).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= ONE_TASK_GROUP_ROWS:
+        exact = base.groupBy(*gk).agg(F.count(F.lit(1)).alias("n"),
+                                      F.percentile("__v", probs).alias("__q"))
+        result = exact.select(*gk, "n", F.posexplode("__q").alias("q_index", "value"))
+        result = result.select(*gk, F.col("q_index").cast("int"), "n", "value")
+        return result.drop("__all") if not keys else result
     eps = 1.0 / accuracy
     lo_p = [max(p - 3 * eps, 0.0) for p in probs]
     hi_p = [min(p + 3 * eps, 1.0) for p in probs]
