@@ -25,6 +25,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[8]").appName("shelfcast-tests")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
