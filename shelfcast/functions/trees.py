@@ -201,29 +201,3 @@ class ForestExplainer:
             pred += np.where(reached, leaf.value, 0.0)
         return pred / self.n_trees
 
-
-def brute_force_contributions(tree: Tree, features: list[str], row: dict) -> dict[str, float]:
-    """Shapley values of one tree for one row by enumerating every feature subset."""
-    def expected(node_id: int, known: set) -> float:
-        node = tree[node_id]
-        if node.is_leaf:
-            return node.value
-        if node.feature in known:
-            v = row.get(node.feature)
-            missing = v is None or (isinstance(v, float) and math.isnan(v))
-            go_left = _missing_goes_left(tree, node) if missing else v <= node.threshold
-            return expected(node.left if go_left else node.right, known)
-        lc, rc = tree[node.left].cover, tree[node.right].cover
-        return (lc * expected(node.left, known) + rc * expected(node.right, known)) / node.cover
-
-    m = len(features)
-    out = {}
-    for i, f in enumerate(features):
-        others = [g for g in features if g != f]
-        total = 0.0
-        for mask in range(1 << (m - 1)):
-            s = {others[j] for j in range(m - 1) if mask >> j & 1}
-            w = math.factorial(len(s)) * math.factorial(m - len(s) - 1) / math.factorial(m)
-            total += w * (expected(0, s | {f}) - expected(0, s))
-        out[f] = total
-    return out
