@@ -347,13 +347,21 @@ PREDICTIONS_DDL = "row_id bigint, Item_Identifier string, Outlet_Identifier stri
                   "Item_Outlet_Sales double"
 
 
+# Read back as null: an unquoted empty field is null, while the writer quotes every empty
+# text (""), so null and empty text stay apart. A text equal to this marker would read as
+# null; it is a NUL character, which text columns do not carry.
+_CSV_NULL_MARKER = "\u0000"
+
+
 def write_predictions_csv(df: DataFrame, path: str, overwrite: bool = True) -> None:
-    """CSV with a header, one file per partition, row_id first. Without ``overwrite`` an
-    existing folder makes the write fail."""
+    """CSV with a header, one file per partition, row_id first. Nulls are written as an
+    unquoted empty field and empty text as "", fields are quoted where needed, and leading
+    or trailing spaces are kept. Without ``overwrite`` an existing folder makes the write
+    fail."""
     (df.select(S.ROW_ID, S.ITEM, S.OUTLET, S.SALES).write
      .mode("overwrite" if overwrite else "errorifexists")
-     .option("header", True).option("escape", '"').option("quoteAll", True)
-     .option("nullValue", None).option("emptyValue", '""')
+     .option("header", True).option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -361,6 +369,8 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read prediction files back with the fixed schema, binding columns by header."""
     return (spark.read.schema(PREDICTIONS_DDL).option("header", True)
             .option("enforceSchema", False).option("escape", '"').option("multiLine", True)
+            .option("nullValue", _CSV_NULL_MARKER).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
