@@ -171,6 +171,19 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", array_to_vector("features"))
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Rows in at least as many partitions as the cluster has cores.
+
+    Tree learners aggregate split statistics per partition, so a small table read from one
+    file would be trained on by a single task. Tables that already have enough partitions
+    are left as they are, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)
+
+
 # ---- metrics ----------------------------------------------------------------------------
 
 def regression_metrics(predictions: DataFrame, keys: list[str]) -> DataFrame:
@@ -198,29 +211,45 @@ def split_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         state = fitted_state(spark, base_dir)
         rows = prepare_rows(state, labelled_rows(spark, base_dir)).select(
             S.ROW_ID, "features", FX.log_label(S.SALES).alias("label"))
-        _PREPARED[key] = holdout_split(usable(rows)).cache()
+        _PREPARED[key] = spread_over_cores(holdout_split(usable(rows))).cache()
     return _PREPARED[key]
 
 
-def fit_and_predict(rows: DataFrame, name: str) -> DataFrame:
+_ESTIMATORS = {"forest_baseline": baseline_forest, "forest": tuned_forest,
+               "boosted_leafwise": boosted_leafwise, "boosted_depthwise": boosted_depthwise}
+
+_MODELS: dict[tuple[str, str, str], object] = {}
+
+
+def fitted_model(spark: SparkSession, base_dir: str, name: str):
+    """Model ``name`` fitted on the 'train' rows of ``base_dir``: (coefficients, intercept)
+    for 'linear', else a Spark ML model. Fits are deterministic for a table and seed, so
+    each is made once per session and shared by every job that needs it."""
+    key = (spark.sparkContext.applicationId, base_dir, name)
+    if key not in _MODELS:
+        train = split_training_rows(spark, base_dir).where(F.col("split") == "train")
+        if name == "linear":
+            width = len(train.select("features").first()["features"])
+            _MODELS[key] = fit_least_squares(train, width)
+        else:
+            _MODELS[key] = _ESTIMATORS[name]().fit(with_vector(train))
+    return _MODELS[key]
+
+
+def fit_and_predict(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Fit model ``name`` on the 'train' rows and predict every row (row_id, split,
     prediction, label)."""
-    train = rows.where(F.col("split") == "train")
+    rows = split_training_rows(spark, base_dir)
+    model = fitted_model(spark, base_dir, name)
     if name == "linear":
-        width = len(rows.select("features").first()["features"])
-        coef, intercept = fit_least_squares(train, width)
+        coef, intercept = model
         return rows.select(S.ROW_ID, "split", linear_prediction(coef, intercept)
                            .alias("prediction"), "label")
-    estimator = {"forest_baseline": baseline_forest, "forest": tuned_forest,
-                 "boosted_leafwise": boosted_leafwise,
-                 "boosted_depthwise": boosted_depthwise}[name]()
-    model = estimator.fit(with_vector(train))
     return model.transform(with_vector(rows)).select(S.ROW_ID, "split", "prediction", "label")
 
 
 def _model_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return fit_and_predict(split_training_rows(spark, base_dir), name).select(
-        S.ROW_ID, "split", "prediction")
+    return fit_and_predict(spark, base_dir, name).select(S.ROW_ID, "split", "prediction")
 
 
 def holdout_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,10 +284,9 @@ COMPARED_MODELS = ["linear", "forest", "boosted_leafwise", "boosted_depthwise"]
 
 
 def _all_predictions(spark: SparkSession, base_dir: str, names: list[str]) -> DataFrame:
-    rows = split_training_rows(spark, base_dir)
     out = None
     for name in names:
-        p = fit_and_predict(rows, name).withColumn("model", F.lit(name))
+        p = fit_and_predict(spark, base_dir, name).withColumn("model", F.lit(name))
         out = p if out is None else out.unionByName(p)
     return out
 
@@ -321,7 +349,7 @@ def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None)
     return the path and the saved model's metrics per split."""
     path = path or scratch_path(spark, "sales-model")
     rows = split_training_rows(spark, base_dir)
-    forest = tuned_forest().fit(with_vector(rows.where(F.col("split") == "train")))
+    forest = fitted_model(spark, base_dir, "forest")
     SalesModel(fitted_state(spark, base_dir), forest).save(spark, path)
     loaded = SalesModel.load(spark, path)
     preds = loaded.predict_features(rows)
@@ -393,8 +421,7 @@ def score_unlabelled_sales(spark: SparkSession, base_dir: str, model_path: str |
 
 def model_save_load_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions of the model before saving and after loading it back, per unlabelled row."""
-    rows = split_training_rows(spark, base_dir)
-    forest = tuned_forest().fit(with_vector(rows.where(F.col("split") == "train")))
+    forest = fitted_model(spark, base_dir, "forest")
     before = SalesModel(fitted_state(spark, base_dir), forest)
     path = scratch_path(spark, "sales-model")
     before.save(spark, path)
