@@ -18,6 +18,7 @@ from shelfcast.functions.trees import ForestExplainer, Tree, forest_expression,
 from shelfcast.operators.profiling import pearson
 from shelfcast.operators.quantiles import quantiles_wide
 from shelfcast.operators.ranking import row_number_within
+from shelfcast.session import ship_library
 from shelfcast.sources.tables import distinct_rows, nan_as_null, read_table
 
 # Largest node table brought to the driver.
@@ -51,6 +52,7 @@ def attribute_rows(rows: DataFrame, forest: list[Tree], features: list[str],
     Rows are processed in Arrow batches on the executors; each batch is a few NumPy gathers
     per leaf, so no row is handled in Python one at a time.
     """
+    ship_library(rows.sparkSession)
     explainer = ForestExplainer(forest, features)
     names = np.array(features)
     cols = value_cols or {f: f for f in features}
@@ -140,6 +142,7 @@ def _check_tree(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def integrity_report(nodes: DataFrame) -> DataFrame:
     """One row of checks per tree; each tree's nodes are checked together in one task."""
+    ship_library(nodes.sparkSession)
     cols = nodes.select("tree_id", "node_id", "feature", "left_child", "right_child", "cover",
                         "value")
     return cols.groupBy("tree_id").applyInPandas(_check_tree, INTEGRITY_DDL)

@@ -22,7 +22,7 @@ from shelfcast.functions import features as FX
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ranking import row_number_within
 from shelfcast.plans.preparation import PreparationState, fitted_state, prepare_rows
-from shelfcast.session import scratch_path
+from shelfcast.session import scratch_path, ship_library
 from shelfcast.sources.tables import labelled_rows, unlabelled_rows
 
 SPLIT_SEED = 0
@@ -103,6 +103,7 @@ def fit_least_squares(train: DataFrame, n_features: int) -> tuple[np.ndarray, fl
         r = _qr_r(np.vstack(stacked)) if stacked else np.zeros((0, width))
         yield pd.DataFrame({"r": list(r)})
 
+    ship_library(train.sparkSession)
     n = train.count()
     factors = train.select("features", "label").mapInPandas(partition_r, ddl)
     parts = factors.rdd.getNumPartitions()
