@@ -9,7 +9,7 @@ from shelfcast import schema as S
 from shelfcast.operators import profiling as P
 from shelfcast.operators.cleaning import clean_training_rows
 from shelfcast.plans.oracle import LABELLED_CTE, NUMERIC_LONG_CTE, TEXT_LONG_CTE, with_ctes
-from shelfcast.sources.tables import labelled_rows, read_table
+from shelfcast.sources.tables import as_instants, labelled_rows, read_table
 
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def price_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first and last ``n`` labelled rows by row id."""
-    return P.preview(labelled_rows(spark, base_dir), n)
+    return as_instants(P.preview(labelled_rows(spark, base_dir), n))
 
 
 TABLE_SHAPE_SQL = (

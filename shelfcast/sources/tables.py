@@ -58,3 +58,13 @@ def unlabelled_rows(spark: SparkSession, base_dir: str, cols: list[str] | None =
     raw = read_table(spark, base_dir, S.UNLABELLED_TABLE)
     keep = raw.columns if cols is None else [S.ROW_ID] + [c for c in cols if c != S.ROW_ID]
     return with_nan_as_null(raw.select(*keep))
+
+
+def as_instants(df: DataFrame) -> DataFrame:
+    """Timestamp columns stored without a zone, typed as Spark ``timestamp``.
+
+    Load times are stored as wall-clock UTC; the jobs run with a UTC session clock, so the
+    cast keeps every value and reports the type the tables are documented with.
+    """
+    cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "timestamp_ntz"]
+    return df.withColumns({c: F.col(c).cast("timestamp") for c in cols}) if cols else df
