@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, jaccard_join, language, line_dedup
+from shelfcast.llm import bpe, decontamination, jaccard_join, language, line_dedup, lm_scoring, quality
 from shelfcast.sources.tables import read_table
 
 
@@ -39,3 +39,26 @@ def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.jaccard_components(read_table(spark, base_dir, "documents"), width=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its place and the number of edits."""
+    return decontamination.find_benchmark_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_log_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of the documents outside a held-out fifth."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", in_fold(1, 5).alias("held_out"))
+    scores = lm_scoring.score_texts(docs, ~F.col("held_out"), F.col("lang"))
+    return scores.select("doc_id", in_fold(1, 5).alias("held_out"), *scores.columns[1:])
+
+
+GOOD_SCORE = 0.7
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside a held-out quarter."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", in_fold(2, 4).alias("held_out"))
+    labels = read_table(spark, base_dir, "labels").where(~in_fold(2, 4))
+    scores = quality.score_quality(docs, quality.fit_quality(docs, labels)).drop("text")
+    return scores.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))

@@ -185,8 +185,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     return build_model(samples)
 
 
-def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``; columns of these names are replaced.
+def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
+    """``docs`` with the language and score of each text in ``lang_col`` and ``score_col``, which are replaced if they exist.
 
     The score is the lead over the second-best language, 0 to 1 (1 if only one language was
     learned). A null text or one without any letter is ``und`` with score 0. On a tie the
@@ -195,7 +195,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     spark = docs.sparkSession
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)  # bounded by SAMPLE_CHARS and MAX_LANGUAGES
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(lang_col, score_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -205,6 +205,6 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
                 part = batch.slice(a, b - a)
                 langs, score = classify(model, column, [t or "" for t in part.column(text_col).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(langs, pa.string()), pa.array(score)],
-                                                 [*part.schema.names, "lang_pred", "score"])
+                                                 [*part.schema.names, lang_col, score_col])
 
-    return docs.mapInArrow(run, docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
+    return docs.mapInArrow(run, docs.withColumns({lang_col: F.lit(""), score_col: F.lit(0.0)}).schema)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.words import _BASE, blocks, hash_spans, mix, text_buffer, word_spans
 from shelfcast.session import materialize, ship_library
 
+_SPANS = "__repeated_spans"
 LINE_WORDS = 4  # average words in a line that has no line break
 
 
@@ -114,24 +115,26 @@ def remove_spans(text: str, spans: list[dict], min_words: int) -> tuple[str, int
     return b"".join([*kept, raw[at:]]).decode(), sum(r[2] for r in runs)
 
 
-def _remove(min_words: int):
+def _remove(text_col: str, removed_col: str, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, gone = [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            for text, spans in zip(batch.column(text_col).to_pylist(), batch.column(_SPANS).to_pylist()):
                 out, n = remove_spans(text, spans, min_words) if spans else (text, 0)
                 texts.append(out)
                 gone.append(n)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(gone, pa.int64())],
-                                             ["id", "text", "removed_words"])
+            columns = {c: batch.column(c) for c in batch.schema.names if c != _SPANS} | {text_col: pa.array(texts, pa.string()), removed_col: pa.array(gone, pa.int64())}
+            yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20) -> DataFrame:
-    """``id, text, removed_words`` for each row of ``docs``, ids being unique longs.
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str = "removed_words",
+                             min_words: int = 20) -> DataFrame:
+    """``docs`` without repeated passages, and the number of words taken from each text in ``removed_col``.
 
-    A null text stays null and an empty one empty. A text that consists of repeated passages
-    alone becomes empty. Rows with a null id are left out.
+    Ids are unique longs. A null text stays null and an empty one empty. A text that consists of
+    repeated passages alone becomes empty. Rows with a null id stay as they are, and do not count
+    as copies.
     """
     ship_library(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -144,6 +147,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     pieces = materialize(source.where("text is not null").join(by_text, "id").select("id", "text", "spans").mapInArrow(
         _chunk_bytes, "hash long, id long, start int, end int, words int, first boolean, bytes binary"), "chunk-bytes")
     same = (pieces.where("not first").join(pieces.where("first").select("hash", "bytes"), ["hash", "bytes"])
-            .groupBy("id").agg(F.collect_list(F.struct("start", "end", "words")).alias("spans")))
-    return (source.join(same, "id", "left").mapInArrow(_remove(min_words), "id long, text string, removed_words long")
-            .withColumnsRenamed({"id": id_col, "text": text_col}))
+            .groupBy("id").agg(F.collect_list(F.struct("start", "end", "words")).alias(_SPANS))
+            .withColumnRenamed("id", "__of"))
+    docs = docs.drop(removed_col)
+    return (docs.join(same, F.col(id_col) == F.col("__of"), "left").drop("__of")
+            .mapInArrow(_remove(text_col, removed_col, min_words), docs.withColumn(removed_col, F.lit(0).cast("long")).schema))
