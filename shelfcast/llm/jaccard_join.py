@@ -145,7 +145,7 @@ def _open_blocks(shared: DataFrame, component: DataFrame) -> DataFrame:
             .withColumn("main", F.expr("component = of")))
     words = (rows.groupBy("key").agg(F.count_if(~F.col("main")).alias("others"), F.count_if("main").alias("mains"),
                                      F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
-             .where("others > 0")
+             .where("others > 0 and others + mains > 2")  # of two, one is the pivot, and it was compared
              .groupBy("members", "others", "mains").agg(F.min("key").alias("key")))
     rows = rows.join(words.select("key", F.ceil(F.col("others") / BLOCK_ROWS).cast("int").alias("n_others"),
                                   F.ceil(F.col("mains") / BLOCK_ROWS).cast("int").alias("n_mains")), "key")

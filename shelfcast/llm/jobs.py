@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, decontamination, jaccard_join, language, line_dedup, lm_scoring, quality
+from shelfcast.llm import bpe, decontamination, jaccard_join, language, line_dedup, lm_scoring, personal_data, quality
 from shelfcast.sources.tables import read_table
 
 
@@ -62,3 +62,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = read_table(spark, base_dir, "labels").where(~in_fold(2, 4))
     scores = quality.score_quality(docs, quality.fit_quality(docs, labels)).drop("text")
     return scores.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of these spans, and all spans with secrets."""
+    found = personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != "secret")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), count("secret"))
