@@ -136,25 +136,25 @@ def _check_block(width: int, percent: int):
 
 
 def _open_blocks(shared: DataFrame, component: DataFrame) -> DataFrame:
-    """Rows of the words whose classes are not one component yet, dealt into blocks to compare.
+    """Classes that share a word with the same pivot and are not one component yet, dealt into blocks to compare.
 
-    Most classes of a word belong to the component of its pivot; the others are compared with
-    them and with one another. Words shared by the same classes count once.
+    Two classes that share a word share its pivot, so each pair meets in the group of a pivot. Most
+    classes there belong to the pivot's component; the others are compared with them and with one
+    another.
     """
-    rows = (shared.join(component, "id").join(component.select(F.col("id").alias("pivot"), F.col("component").alias("of")), "pivot")
+    rows = (shared.select("pivot", "id").distinct().join(component, "id")
+            .join(component.select(F.col("id").alias("pivot"), F.col("component").alias("of")), "pivot")
             .withColumn("main", F.expr("component = of")))
-    words = (rows.groupBy("key").agg(F.count_if(~F.col("main")).alias("others"), F.count_if("main").alias("mains"),
-                                     F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
-             .where("others > 0 and others + mains > 2")  # of two, one is the pivot, and it was compared
-             .groupBy("members", "others", "mains").agg(F.min("key").alias("key")))
-    rows = rows.join(words.select("key", F.ceil(F.col("others") / BLOCK_ROWS).cast("int").alias("n_others"),
-                                  F.ceil(F.col("mains") / BLOCK_ROWS).cast("int").alias("n_mains")), "key")
+    groups = (rows.groupBy("pivot").agg(F.count_if(~F.col("main")).alias("others"), F.count_if("main").alias("mains"))
+              .where("others > 0 and others + mains > 2")  # of two, one is the pivot, and it was compared
+              .select("pivot", F.ceil(F.col("others") / BLOCK_ROWS).cast("int").alias("n_others"), F.ceil(F.col("mains") / BLOCK_ROWS).cast("int").alias("n_mains")))
+    rows = rows.join(groups, "pivot")
     # Block (i, j) holds others j and, for i >= 0, the mains i or, for i < 0, the others -1 - i.
     rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.when(F.col("main"), F.col("n_mains")).otherwise(F.col("n_others"))).cast("int"))
     cells = F.when(F.col("main"), F.expr("transform(sequence(0, n_others - 1), j -> struct(own as i, j as j))")).otherwise(F.expr(
         "concat(transform(sequence(0, n_mains - 1), i -> struct(i as i, own as j)),"
         " transform(sequence(0, n_others - 1), i -> struct(-1 - least(i, own) as i, greatest(i, own) as j)))"))
-    return rows.select("key", "id", "component", "main", F.explode(cells).alias("cell"))
+    return rows.select("pivot", "id", "component", "main", F.explode(cells).alias("cell"))
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -186,8 +186,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     component = materialize(connected_components(links.union(itself)), "components")
 
     blocks = _open_blocks(shared, component)
-    more = (blocks.join(texts, "id").select("key", "cell", "id", "component", "main", "text")
-            .groupBy("key", "cell").applyInPandas(_check_block(width, percent), "a long, b long"))
+    more = (blocks.join(texts, "id").select("pivot", "cell", "id", "component", "main", "text")
+            .groupBy("pivot", "cell").applyInPandas(_check_block(width, percent), "a long, b long"))
     # The links left over join whole components, so they are few.
     of = lambda name: component.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
     joined = connected_components(more.join(of("a"), "a").join(of("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
