@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -186,7 +187,11 @@ class BytePairCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; ids outside the vocabulary are left out, broken UTF-8 is replaced."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode(errors="replace")
+        try:
+            found = [*map(self.bytes_of.__getitem__, ids)]
+        except KeyError:
+            found = [self.bytes_of.get(i, b"") for i in ids]
+        return b"".join(found).decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -239,8 +244,11 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids_col: str = "ids", decoded_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            for part, lists in _parts(batch, ids_col):
-                texts = pa.array([codec.decode(x or []) for x in lists], pa.string())
+            for a in range(0, batch.num_rows, 1024):
+                part = batch.slice(a, 1024)
+                lists = part.column(ids_col)
+                ids, ends = lists.flatten().fill_null(-1).to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()).tolist()
+                texts = pa.array([codec.decode(ids[x:y]) for x, y in zip([0, *ends], ends)], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, decoded_col])
 
     return docs.mapInArrow(run, docs.withColumn(decoded_col, F.lit(None).cast("string")).schema)
