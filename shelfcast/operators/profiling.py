@@ -33,7 +33,7 @@ def column_info(df: DataFrame, table_name: str) -> DataFrame:
     counts = df.agg(*[F.count(_not_missing(df, c)).alias(c) for c in df.columns])
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                 F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                 F.lit(df.schema[c].dataType.simpleString().removesuffix("_ntz")).alias("data_type"),
                  F.col(c).alias("n_non_null"))
         for i, c in enumerate(df.columns)])
     return counts.select(F.inline(entries)).select(

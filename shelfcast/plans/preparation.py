@@ -250,8 +250,11 @@ def fitted_state(spark: SparkSession, base_dir: str) -> PreparationState:
 
 
 def fitted_preprocessing_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Everything feature preparation learns from the labelled table, as a table."""
-    return fitted_state(spark, base_dir).to_table(spark)
+    """The statistics and codes that feature preparation learns from the labelled table.
+
+    One-hot levels are kept in the saved state too; ``feature_vocabulary`` lists them.
+    """
+    return fitted_state(spark, base_dir).to_table(spark).where("name != 'level'")
 
 
 def feature_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:

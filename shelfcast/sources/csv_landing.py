@@ -16,9 +16,9 @@ from shelfcast.operators.joins import attach
 # Field values that mean "missing".
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "null", "None", "n/a", "#N/A", "<NA>"]
 
-# One CSV field after the start of the line or a comma: a quoted field (doubled quotes
-# inside) or an unquoted run without commas. Possessive quantifiers keep long lines cheap.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after a comma: a quoted field (doubled quotes inside) or an unquoted run
+# without commas. Possessive quantifiers keep long lines cheap.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -30,7 +30,8 @@ TEXT_COLUMNS = [S.ITEM, S.FAT, S.ITEM_TYPE, S.OUTLET, S.SIZE, S.LOCATION, S.OUTL
 
 def csv_fields(line: Column) -> Column:
     """The line's fields, unquoted: enclosing quotes removed, doubled quotes made single."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    # With a comma before the line every field has one, so that empty first fields count too.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
@@ -39,7 +40,7 @@ def csv_fields(line: Column) -> Column:
 
 def _clean(line: Column) -> Column:
     """Strip one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -60,11 +60,15 @@ def unlabelled_rows(spark: SparkSession, base_dir: str, cols: list[str] | None =
     return with_nan_as_null(raw.select(*keep))
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant of a time without a zone, read as UTC whatever the session's zone is."""
+    return F.concat(wall_clock.cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def as_instants(df: DataFrame) -> DataFrame:
     """Timestamp columns stored without a zone, typed as Spark ``timestamp``.
 
-    Load times are stored as wall-clock UTC; the jobs run with a UTC session clock, so the
-    cast keeps every value and reports the type the tables are documented with.
+    Load times are stored as wall-clock UTC and are read as such, whatever the session's zone.
     """
     cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "timestamp_ntz"]
-    return df.withColumns({c: F.col(c).cast("timestamp") for c in cols}) if cols else df
+    return df.withColumns({c: utc_instant(F.col(c)) for c in cols}) if cols else df
