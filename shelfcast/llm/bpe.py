@@ -29,7 +29,7 @@ from shelfcast.session import ship_library
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SHORT = 32  # longest piece, in bytes, that is merged in the matrix
-CACHE_WORDS = 700_000
+CACHE_WORDS = 350_000
 _NONE = np.int32(2 ** 31 - 1)
 
 
