@@ -211,15 +211,18 @@ def _parts(batch: pa.RecordBatch, name: str, rows: int = 1024) -> Iterator[tuple
         yield part, part.column(name).to_pylist()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
     """``docs`` with ``ids_col``, the token ids of each text. A null text counts as empty: no ids.
 
-    ``tokenizer`` is the content of the tokenizer file. An existing ``ids_col`` is replaced.
+    ``tokenizer`` is the content of the tokenizer file. With ``decoded_col`` the ids are decoded
+    again in the same pass, so that a worker holds the vocabulary once. Existing columns of these
+    names are replaced.
     """
     spark = docs.sparkSession
     ship_library(spark)
     shared = spark.sparkContext.broadcast(tokenizer)  # a vocabulary file, a few MB
-    docs = docs.drop(ids_col)
+    added = {ids_col: "array<int>"} | ({decoded_col: "string"} if decoded_col else {})
+    docs = docs.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
@@ -228,10 +231,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_co
                 packed = codec.encode([t or "" for t in texts])
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, ids_col])
+                new = [ids]
+                if decoded_col:
+                    new.append(pa.array([codec.decode(np.frombuffer(p, np.int32).tolist()) for p in packed], pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
 
-    schema = docs.withColumn(ids_col, F.lit(None).cast("array<int>")).schema
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, docs.withColumns({c: F.lit(None).cast(t) for c, t in added.items()}).schema)
 
 
 def decode_ids(docs: DataFrame, tokenizer: str, ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:

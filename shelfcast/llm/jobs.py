@@ -23,9 +23,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, digests of the ids and of the decoded text."""
-    tokenizer = bpe.tokenizer_content()
-    encoded = bpe.encode_texts(read_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
-    return bpe.decode_ids(encoded, tokenizer).select(
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return bpe.encode_texts(docs, bpe.tokenizer_content(), decoded_col="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
