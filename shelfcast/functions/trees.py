@@ -1,5 +1,5 @@
-"""Regression-tree ensembles held as node tables, their compilation to SQL expressions and
-exact per-row attributions.
+"""Regression-tree ensembles held as node tables, scoring of whole batches of rows and exact
+per-row attributions.
 
 A forest is a list of trees; a tree is a dict of node id -> ``Node``. A row goes left at an
 inner node when ``value <= threshold``; a missing value (null or NaN) goes to the child with
@@ -10,8 +10,8 @@ set are integrated out along the tree by cover (path-dependent tree attributions
 Erion and Lee, 2018). One leaf contributes ``v * prod_j (o_j if j in S else z_j)`` over the
 distinct features j on its path, where z_j is the product of cover fractions of its splits
 on j and o_j is 1 when the row passes all of them. Its Shapley values depend only on the
-row's pass pattern over those d features, so each leaf gets a table of 2^d patterns, and
-scoring a batch is a gather.
+row's pass pattern over those d features, so a leaf gets a table of its 2^d patterns, and
+attributing a batch is a gather. Leaves below many features work out the rows' own patterns.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 @dataclass
@@ -41,47 +39,80 @@ class Node:
 
 Tree = dict[int, Node]
 
-# A leaf's pattern table has 2^d rows; deeper distinct-feature paths are refused.
-MAX_PATH_FEATURES = 12
+# A leaf below more distinct features than this has no table of all 2^d patterns.
+TABLE_FEATURES = 12
 
 
 def forest_from_rows(rows) -> list[Tree]:
     """Build trees from node rows with tree_id, node_id, feature, threshold, left_child,
-    right_child, cover and value, ordered by tree id."""
+    right_child, cover and value, ordered by tree id.
+
+    Raises ValueError with the ids of damaged trees: those with an inner node that lacks its
+    threshold or a child, a leaf without a value, a node with two parents, or no node 0.
+    """
     trees: dict[int, Tree] = {}
     for r in rows:
         trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
             r["feature"], r["threshold"], r["left_child"], r["right_child"],
             float(r["cover"]), r["value"])
+    damaged = [k for k in sorted(trees) if not _is_whole(trees[k])]
+    if damaged:
+        raise ValueError(f"damaged trees, by tree_id: {damaged}")
     return [trees[k] for k in sorted(trees)]
 
 
+def _is_whole(tree: Tree) -> bool:
+    children = [c for n in tree.values() if not n.is_leaf for c in (n.left, n.right)]
+    return 0 in tree and len({0, *children}) == len(children) + 1 and all(
+        n.value is not None if n.is_leaf
+        else n.threshold is not None and n.left in tree and n.right in tree
+        for n in tree.values())
+
+
 def _missing_goes_left(tree: Tree, node: Node) -> bool:
     return tree[node.left].cover >= tree[node.right].cover
 
 
-# ---- prediction as a SQL expression ----------------------------------------------------
+# ---- prediction -------------------------------------------------------------------------
 
-def tree_expression(tree: Tree, column_for, node_id: int = 0) -> Column:
-    """Nested CASE expression giving the leaf value a row reaches."""
-    node = tree[node_id]
-    if node.is_leaf:
-        return F.lit(float(node.value))
-    x = column_for(node.feature)
-    missing = x.isNull() | F.isnan(x)
-    below = x <= F.lit(float(node.threshold))
-    go_left = (missing | below) if _missing_goes_left(tree, node) else (~missing & below)
-    return F.when(go_left, tree_expression(tree, column_for, node.left)) \
-        .otherwise(tree_expression(tree, column_for, node.right))
+class ForestScorer:
+    """Predictions of a forest over a fixed list of features, for many rows at a time."""
 
+    def __init__(self, forest: list[Tree], features: list[str]):
+        index = {f: i for i, f in enumerate(features)}
+        self.roots, self.depth = [], 0
+        nodes: list[tuple] = []  # (feature, threshold, missing goes left, left, right, value)
+        for tree in forest:
+            self.roots.append(len(nodes))
+            level = [0]
+            at = {0: len(nodes)}
+            depth = -1
+            while level:
+                depth += 1
+                below = [c for i in level if not tree[i].is_leaf for c in (tree[i].left, tree[i].right)]
+                first = len(nodes) + len(level)
+                at |= {c: first + k for k, c in enumerate(below)}
+                for i in level:
+                    n = tree[i]
+                    # A leaf leads to itself, so rows that have arrived stay there.
+                    nodes.append((0, 0.0, True, at[i], at[i], n.value) if n.is_leaf else
+                                 (index[n.feature], n.threshold, _missing_goes_left(tree, n),
+                                  at[n.left], at[n.right], 0.0))
+                level = below
+            self.depth = max(self.depth, depth)
+        kinds = (np.int64, float, bool, np.int64, np.int64, float)
+        self.nodes = [np.array(c, k) for c, k in zip(zip(*nodes), kinds)]
 
-def forest_expression(forest: list[Tree], column_for) -> Column:
-    """Mean over the trees of the leaf value reached."""
-    total = None
-    for tree in forest:
-        e = tree_expression(tree, column_for)
-        total = e if total is None else total + e
-    return total / F.lit(float(len(forest)))
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Mean leaf value reached by each row of ``x``. NaN marks a missing value."""
+        feature, threshold, missing_left, left, right, value = self.nodes
+        at = np.tile(np.array(self.roots), (len(x), 1))
+        row = np.arange(len(x))[:, None]
+        for _ in range(self.depth):
+            v = x[row, feature[at]]
+            go_left = np.where(np.isnan(v), missing_left[at], v <= threshold[at])
+            at = np.where(go_left, left[at], right[at])
+        return value[at].mean(axis=1)
 
 
 # ---- attributions -----------------------------------------------------------------------
@@ -91,11 +122,14 @@ def _shapley_weights(d: int) -> np.ndarray:
                      for s in range(d)])
 
 
-def _leaf_table(z: np.ndarray) -> np.ndarray:
-    """Shapley values of one leaf (value 1) for every pass pattern: shape (2^d, d)."""
+def _all_patterns(d: int) -> np.ndarray:
+    return np.array(list(product([0, 1], repeat=d)), dtype=float)[:, ::-1]
+
+
+def _leaf_shares(z: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """Shapley values of one leaf (value 1) for each pass pattern: shape (patterns, d)."""
     d = len(z)
     w = _shapley_weights(d)
-    patterns = np.array(list(product([0, 1], repeat=d)), dtype=float)[:, ::-1]
     out = np.zeros((len(patterns), d))
     for i in range(d):
         others = [j for j in range(d) if j != i]
@@ -115,7 +149,8 @@ class _Leaf:
     value: float
     features: list[int]          # feature indices, distinct, in path order
     tests: list[list[tuple[int, bool]]]  # per feature: (inner node key, went left)
-    table: np.ndarray
+    fractions: np.ndarray        # per feature: the cover fraction that takes this path
+    table: np.ndarray | None     # shares for every pattern, unless there are too many
 
 
 class ForestExplainer:
@@ -158,10 +193,10 @@ class ForestExplainer:
             k = feats.index(feat)
             tests[k].append((key, left))
             z[k] *= frac
-        if len(feats) > MAX_PATH_FEATURES:
-            raise ValueError("a leaf path tests too many distinct features")
-        table = _leaf_table(np.array(z)) * value if feats else np.zeros((1, 0))
-        return _Leaf(value, feats, tests, table)
+        fractions = np.array(z)
+        small = 0 < len(feats) <= TABLE_FEATURES
+        table = _leaf_shares(fractions, _all_patterns(len(feats))) if small else None
+        return _Leaf(value, feats, tests, fractions, table)
 
     def goes_left(self, x: np.ndarray) -> np.ndarray:
         """(rows, inner nodes) booleans: does each row go left at each inner node."""
@@ -180,24 +215,13 @@ class ForestExplainer:
         for leaf in self.leaves:
             if not leaf.features:
                 continue
-            pattern = np.zeros(x.shape[0], dtype=np.int64)
+            passed = np.ones((x.shape[0], len(leaf.features)), dtype=bool)
             for k, tests in enumerate(leaf.tests):
-                ok = np.ones(x.shape[0], dtype=bool)
                 for key, went_left in tests:
-                    ok &= left[:, key] == went_left
-                pattern |= ok.astype(np.int64) << k
-            phi[:, leaf.features] += leaf.table[pattern]
+                    passed[:, k] &= left[:, key] == went_left
+            if leaf.table is None:
+                shares = _leaf_shares(leaf.fractions, passed.astype(float))
+            else:
+                shares = leaf.table[passed @ (1 << np.arange(len(leaf.features)))]
+            phi[:, leaf.features] += leaf.value * shares
         return phi / self.n_trees
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """Mean leaf value reached, by walking the same node tests."""
-        left = self.goes_left(x)
-        pred = np.zeros(x.shape[0])
-        for leaf in self.leaves:
-            reached = np.ones(x.shape[0], dtype=bool)
-            for tests in leaf.tests:
-                for key, went_left in tests:
-                    reached &= left[:, key] == went_left
-            pred += np.where(reached, leaf.value, 0.0)
-        return pred / self.n_trees
-

@@ -2,32 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest statistics table sent whole to every executor. Per-group statistics have one row
-# per group; beyond this many groups they are joined by a shuffle instead.
-MAX_BROADCAST_ROWS = 200_000
+from shelfcast.session import materialize
 
 
 def attach(df: DataFrame, stats: DataFrame, keys: list[str], how: str = "left",
-           null_safe: bool = False, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a small per-group table onto ``df`` by ``keys``.
+           null_safe: bool = False) -> DataFrame:
+    """Join a per-group table onto ``df`` by ``keys``.
 
-    The statistics are cached and counted first: when the count is within
-    ``max_broadcast_rows`` they are broadcast, so the large side is never shuffled; when it
-    is larger, a regular shuffle join runs and AQE splits skewed keys. With ``null_safe`` a
-    null key matches a null key.
+    The statistics are written first, so Spark knows their size in bytes when it plans the
+    join: below ``spark.sql.autoBroadcastJoinThreshold`` it broadcasts them and never shuffles
+    the large side, above it both sides are shuffled and AQE splits skewed keys. With
+    ``null_safe`` a null key matches a null key.
     """
-    stats = stats.cache()
-    small = stats.count() <= max_broadcast_rows
-    right = F.broadcast(stats) if small else stats
+    stats = materialize(stats, "group-statistics")
     if not null_safe:
-        return df.join(right, on=keys, how=how)
-    renamed = right.select(*[F.col(c).alias(f"__k_{c}") if c in keys else F.col(c)
-                             for c in stats.columns])
-    cond = None
-    for k in keys:
-        term = df[k].eqNullSafe(renamed[f"__k_{k}"])
-        cond = term if cond is None else cond & term
-    return df.join(renamed, on=cond, how=how).drop(*[f"__k_{k}" for k in keys])
+        return df.join(stats, on=keys, how=how)
+    renamed = stats.withColumnsRenamed({k: f"__k_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys])
+    return df.join(renamed, on=same, how=how).drop(*[f"__k_{k}" for k in keys])

@@ -5,26 +5,24 @@ These versions combine partial aggregates instead, so a group holding a third of
 is spread over many tasks:
 
 * ``exact_quantiles`` brackets each wanted rank with a mergeable quantile sketch, counts the
-  values below the bracket, and ranks only the few distinct values inside it.
+  values below the bracket, and ranks only the distinct values inside it, over many tasks.
 * ``group_mode`` counts (group, value) pairs with map-side combining, then keeps the most
   frequent value per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import attach
+from shelfcast.operators.ranking import running_total
+from shelfcast.session import materialize
 
 # Sketch accuracy: ranks are bracketed within 3/ACCURACY of the group size. Groups smaller
-# than ACCURACY are ranked whole (at most ACCURACY distinct values in one window).
+# than ACCURACY are ranked whole.
 ACCURACY = 20_000
 
-# Largest group that Spark's exact percentile may hold in one task (its distinct values are
-# kept in memory there). Larger groups use the sketch bracket.
-ONE_TASK_GROUP_ROWS = 2_000_000
-
 
 def _key_cols(keys: list[str]) -> list[str]:
     return keys if keys else ["__all"]
@@ -44,13 +42,6 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column,
         base = base.withColumn("__all", F.lit(0))
     gk = _key_cols(keys)
     base = base.where(F.col("__v").isNotNull()).cache()  # read by several aggregations
-    largest = base.groupBy(*gk).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= ONE_TASK_GROUP_ROWS:
-        exact = base.groupBy(*gk).agg(F.count(F.lit(1)).alias("n"),
-                                      F.percentile("__v", probs).alias("__q"))
-        result = exact.select(*gk, "n", F.posexplode("__q").alias("q_index", "value"))
-        result = result.select(*gk, F.col("q_index").cast("int"), "n", "value")
-        return result.drop("__all") if not keys else result
     eps = 1.0 / accuracy
     lo_p = [max(p - 3 * eps, 0.0) for p in probs]
     hi_p = [min(p + 3 * eps, 1.0) for p in probs]
@@ -61,12 +52,12 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column,
         F.percentile_approx("__v", lo_p + hi_p, accuracy).alias("__b"))
     n = F.col("__n")
     whole = n < F.lit(accuracy)  # small groups: the bracket is the whole group
-    bounds = sketch.select(*gk, "__n", *[
+    bounds = materialize(sketch.select(*gk, "__n", *[
         col for i, p in enumerate(probs) for col in (
             F.when(whole | F.lit(lo_p[i] <= 0.0), F.col("__min"))
              .otherwise(F.col("__b")[i]).alias(f"__lo{i}"),
             F.when(whole | F.lit(hi_p[i] >= 1.0), F.col("__max"))
-             .otherwise(F.col("__b")[len(probs) + i]).alias(f"__hi{i}"))])
+             .otherwise(F.col("__b")[len(probs) + i]).alias(f"__hi{i}"))]), "quantile-brackets")
     joined = attach(base, bounds, gk, how="inner", null_safe=True)
 
     below = joined.groupBy(*gk).agg(*[
@@ -77,8 +68,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column,
                F.lit(i)) for i in range(len(probs))]))
     window_values = (joined.select(*gk, "__v", F.explode(k_in).alias("q_index"))
                      .groupBy(*gk, "q_index", "__v").agg(F.count(F.lit(1)).alias("__c")))
-    running = Window.partitionBy(*gk, "q_index").orderBy("__v")
-    window_values = window_values.withColumn("__end", F.sum("__c").over(running))
+    window_values = running_total(window_values, [*gk, "q_index"], [F.asc("__v")],
+                                  F.col("__c"), "__end")
 
     targets = (bounds.select(*gk, "__n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("q_index"), F.lit(float(p)).alias("__p"))
@@ -86,13 +77,13 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column,
     below_long = below.select(*gk, F.explode(F.array(*[
         F.struct(F.lit(i).alias("q_index"), F.col(f"__below{i}").alias("__below"))
         for i in range(len(probs))])).alias("__x")).select(*gk, "__x.*")
-    targets = targets.join(below_long, [*gk, "q_index"])
+    targets = attach(targets, below_long, [*gk, "q_index"], how="inner", null_safe=True)
     pos = (F.col("__n") - 1) * F.col("__p")
     targets = targets.select(*gk, "q_index", "__n", "__below",
                              F.floor(pos).alias("__r0"), F.ceil(pos).alias("__r1"),
                              (pos - F.floor(pos)).alias("__frac"))
 
-    located = window_values.join(targets, [*gk, "q_index"])
+    located = attach(window_values, targets, [*gk, "q_index"], how="inner", null_safe=True)
     start = F.col("__below") + F.col("__end") - F.col("__c")
     stop = F.col("__below") + F.col("__end") - 1
 
@@ -108,9 +99,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column,
         F.coalesce(checked.cast("double"),
                    F.col("__v0") + (F.col("__v1") - F.col("__v0")) * F.col("__frac"))
         .alias("value"))
-    if not keys:
-        result = result.drop("__all")
-    return result
+    base.unpersist()  # all that is read from here on has been written
+    return result if keys else result.drop("__all")
 
 
 def quantiles_wide(df: DataFrame, keys: list[str], value: str | Column, probs: list[float],

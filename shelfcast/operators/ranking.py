@@ -1,4 +1,4 @@
-"""Row numbers within groups that do not put a whole group into one task."""
+"""Row numbers and running totals within groups that do not put a whole group into one task."""
 
 from __future__ import annotations
 
@@ -8,41 +8,35 @@ from pyspark.sql import functions as F
 from shelfcast.operators.joins import attach
 from shelfcast.session import materialize
 
-# Up to this many rows in all, a plain window function ranks them: one task sorts each group.
-SINGLE_TASK_ROWS = 1_000_000
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record index in its low 33 bits
+def running_total(df: DataFrame, partition_by: list[str], order_by: list[Column],
+                  weight: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over a row and all before it in its group.
 
-
-def row_number_within(df: DataFrame, partition_by: list[str], order_by: list[Column],
-                      name: str = "rank", single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in its group under ``order_by``.
-
-    ``order_by`` must order the rows of a group totally (no ties), as it does for the
-    reports that rank keyed aggregates. Small inputs use a window function. Large ones are
-    range-partitioned on (group, order) so one big group spreads over many tasks; each task
-    numbers its rows locally and a small table of per-task offsets turns those into ranks.
+    ``order_by`` must order the rows of a group totally (no ties). Rows are range-partitioned
+    on (group, order), so one big group spreads over many tasks; each part is summed on its own,
+    and a table with one row for each part and group says what came before.
     """
-    df = df.cache()
-    if df.count() <= single_task_rows:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by \
-            else Window.orderBy(*order_by)
-        return df.withColumn(name, F.row_number().over(w))
-
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in partition_by] + list(order_by)
-    tagged = (df.repartitionByRange(n_parts, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("__mid", F.monotonically_increasing_id()))
-    tagged = materialize(tagged, "ranked")  # ids stay fixed from here on
-    tagged = (tagged.withColumn("__pid", F.shiftright("__mid", _LOCAL_BITS))
-              .withColumn("__local", F.col("__mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    blocks = tagged.groupBy("__pid", *partition_by).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first"))
-    before = Window.partitionBy(*partition_by).orderBy("__pid").rowsBetween(
+    # Written once, so the parts stay as they are from here on.
+    rows = materialize(df.repartitionByRange(*keys).withColumn("__part", F.spark_partition_id()),
+                       "ordered")
+    parts = rows.groupBy("__part", *partition_by).agg(F.sum(weight).alias("__sum"))
+    earlier = Window.partitionBy(*partition_by).orderBy("__part").rowsBetween(
         Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    out = attach(tagged, blocks.drop("__n"), ["__pid", *partition_by], how="inner",
-                 null_safe=True)
-    rank = (F.col("__before") + F.col("__local") - F.col("__first") + 1).cast("int")
-    return out.withColumn(name, rank).drop("__mid", "__pid", "__local", "__first", "__before")
+    parts = parts.select("__part", *partition_by,
+                         F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before"))
+    within = Window.partitionBy("__part", *partition_by).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    summed = rows.withColumn("__within", F.sum(weight).over(within))
+    out = attach(summed, parts, ["__part", *partition_by], how="inner", null_safe=True)
+    return out.withColumn(name, F.col("__before") + F.col("__within")).drop(
+        "__part", "__before", "__within")
+
+
+def row_number_within(df: DataFrame, partition_by: list[str], order_by: list[Column],
+                      name: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in its group under ``order_by``, which
+    must order the rows of a group totally."""
+    return running_total(df, partition_by, order_by, F.lit(1), name).withColumn(
+        name, F.col(name).cast("int"))

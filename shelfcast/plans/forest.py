@@ -1,9 +1,8 @@
 """Jobs over a stored tree ensemble: scoring, per-row attributions, their summary and an
 integrity report.
 
-The ensemble is a model, not data: its node table is checked against ``MAX_NODES`` before it
-is brought to the driver, compiled into one SQL expression for scoring, and shipped inside the
-attribution function to the executors.
+The ensemble is a model, not data: its node table is brought to the driver and shipped inside
+the scoring and attribution functions to the executors, which work on Arrow batches of rows.
 """
 
 from __future__ import annotations
@@ -14,16 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schema as S
-from shelfcast.functions.trees import ForestExplainer, Tree, forest_expression, forest_from_rows
+from shelfcast.functions.trees import ForestExplainer, ForestScorer, Tree, forest_from_rows
 from shelfcast.operators.profiling import pearson
 from shelfcast.operators.quantiles import quantiles_wide
 from shelfcast.operators.ranking import row_number_within
-from shelfcast.session import ship_library
+from shelfcast.session import materialize, ship_library
 from shelfcast.sources.tables import distinct_rows, nan_as_null, read_table
 
-# Largest node table brought to the driver.
-MAX_NODES = 5_000_000
-
 # The four inputs of the stored ensemble, in attribution order.
 FOREST_FEATURES = [S.PRICE, S.VISIBILITY, S.WEIGHT, S.YEAR]
 
@@ -31,17 +27,24 @@ SHAP_DDL = "row_id bigint, feature string, value double, contribution double, ba
 
 
 def load_forest(nodes: DataFrame) -> list[Tree]:
-    rows = nodes.limit(MAX_NODES + 1).collect()
-    if len(rows) > MAX_NODES:
-        raise ValueError(f"the forest has more than {MAX_NODES} nodes")
-    return forest_from_rows(rows)
+    """The trees of a node table; a damaged one raises ValueError with the ids of its bad trees."""
+    return forest_from_rows(nodes.collect())
+
 
+def predict_with_forest(rows: DataFrame, forest: list[Tree],
+                        features: list[str] = FOREST_FEATURES) -> DataFrame:
+    """Mean leaf value per row: ``prediction`` on the log scale and ``predicted_sales`` =
+    exp(prediction) - 1."""
+    ship_library(rows.sparkSession)
+    scorer = ForestScorer(forest, features)
+
+    def score(batches):
+        for pdf in batches:
+            x = np.column_stack([pdf[f].to_numpy("float64", na_value=np.nan) for f in features])
+            yield pd.DataFrame({S.ROW_ID: pdf[S.ROW_ID], "prediction": scorer.predict(x)})
 
-def predict_with_forest(rows: DataFrame, forest: list[Tree]) -> DataFrame:
-    """Mean leaf value per row as a compiled expression: ``prediction`` on the log scale and
-    ``predicted_sales`` = exp(prediction) - 1."""
-    pred = forest_expression(forest, lambda f: F.col(f).cast("double"))
-    return rows.select(S.ROW_ID, pred.alias("prediction")).withColumn(
+    inputs = rows.select(S.ROW_ID, *[F.col(f).cast("double").alias(f) for f in features])
+    return inputs.mapInPandas(score, f"{S.ROW_ID} bigint, prediction double").withColumn(
         "predicted_sales", F.expm1("prediction"))
 
 
@@ -166,7 +169,7 @@ def forest_nodes_tree_shap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forest_nodes_shap_summary(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     """The stored ensemble's features ranked by mean absolute attribution."""
-    return shap_summary(forest_nodes_tree_shap(spark, base_dir), top)
+    return shap_summary(materialize(forest_nodes_tree_shap(spark, base_dir), "attributions"), top)
 
 
 def forest_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:

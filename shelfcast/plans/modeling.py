@@ -21,8 +21,9 @@ from shelfcast import schema as S
 from shelfcast.functions import features as FX
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ranking import row_number_within
-from shelfcast.plans.preparation import PreparationState, fitted_state, prepare_rows
-from shelfcast.session import scratch_path, ship_library
+from shelfcast.plans.preparation import (PreparationState, fitted_state, prepare_rows,
+                                          session_key)
+from shelfcast.session import materialize, scratch_path, ship_library
 from shelfcast.sources.tables import labelled_rows, unlabelled_rows
 
 SPLIT_SEED = 0
@@ -109,7 +110,7 @@ def fit_least_squares(train: DataFrame, n_features: int) -> tuple[np.ndarray, fl
     parts = factors.rdd.getNumPartitions()
     while parts > 16:
         parts = max(1, parts // 16)
-        factors = factors.coalesce(parts).mapInPandas(combine, ddl)
+        factors = factors.repartition(parts).mapInPandas(combine, ddl)
     rows = factors.collect()
     r = _qr_r(np.array([row["r"] for row in rows])) if rows else np.zeros((0, width))
     a, b = r[:, : width - 1], r[:, width - 1]
@@ -172,17 +173,19 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", array_to_vector("features"))
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Rows in at least as many partitions as the cluster has cores.
+# Rows that a tree learner takes as one partition, and the most partitions it gets.
+PARTITION_ROWS = 20_000
+MAX_PARTITIONS = 20_000
 
-    Tree learners aggregate split statistics per partition, so a small table read from one
-    file would be trained on by a single task. Tables that already have enough partitions
-    are left as they are, without a shuffle.
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Rows dealt by the hash of row_id and sorted by it.
+
+    Tree learners draw their samples partition by partition. Here the partitions depend on the
+    rows alone, so a fitted forest does not change with the cluster or the files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+    parts = min(math.ceil(rows.count() / PARTITION_ROWS), MAX_PARTITIONS)
+    return rows.repartition(max(parts, 1), S.ROW_ID).sortWithinPartitions(S.ROW_ID)
 
 
 # ---- metrics ----------------------------------------------------------------------------
@@ -201,32 +204,33 @@ def regression_metrics(predictions: DataFrame, keys: list[str]) -> DataFrame:
 
 # ---- the labelled table, prepared and split ---------------------------------------------
 
-_PREPARED: dict[tuple[str, str], DataFrame] = {}
+_PREPARED: dict[tuple, DataFrame] = {}
 
 
 def split_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable training feature rows with their holdout split, computed once per session and
     cached because every model job reads them."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = session_key(spark, base_dir)
     if key not in _PREPARED:
         state = fitted_state(spark, base_dir)
         rows = prepare_rows(state, labelled_rows(spark, base_dir)).select(
             S.ROW_ID, "features", FX.log_label(S.SALES).alias("label"))
-        _PREPARED[key] = spread_over_cores(holdout_split(usable(rows))).cache()
+        # Written first, as the split reads the row ids several times but the features once.
+        _PREPARED[key] = in_fixed_order(holdout_split(materialize(usable(rows), "features"))).cache()
     return _PREPARED[key]
 
 
 _ESTIMATORS = {"forest_baseline": baseline_forest, "forest": tuned_forest,
                "boosted_leafwise": boosted_leafwise, "boosted_depthwise": boosted_depthwise}
 
-_MODELS: dict[tuple[str, str, str], object] = {}
+_MODELS: dict[tuple, object] = {}
 
 
 def fitted_model(spark: SparkSession, base_dir: str, name: str):
     """Model ``name`` fitted on the 'train' rows of ``base_dir``: (coefficients, intercept)
     for 'linear', else a Spark ML model. Fits are deterministic for a table and seed, so
     each is made once per session and shared by every job that needs it."""
-    key = (spark.sparkContext.applicationId, base_dir, name)
+    key = (*session_key(spark, base_dir), name)
     if key not in _MODELS:
         train = split_training_rows(spark, base_dir).where(F.col("split") == "train")
         if name == "linear":
@@ -332,17 +336,17 @@ class SalesModel:
     def predict_features(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` (log scale) to rows with a ``features`` array; null where a
         feature is null."""
-        complete = complete_features()
-        scored = self.forest.transform(with_vector(rows.where(complete))).drop("vector")
-        missing = rows.where(~complete).withColumn("prediction", F.lit(None).cast("double"))
-        return scored.unionByName(missing)
+        filled = F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))
+        scored = self.forest.transform(rows.withColumn("vector", array_to_vector(filled)))
+        return scored.drop("vector").withColumn(
+            "prediction", F.when(complete_features(), F.col("prediction")))
 
     def score(self, rows: DataFrame, stats: str = "fitted") -> DataFrame:
         """Prepare raw rows with the saved state and predict log sales."""
         return self.predict_features(prepare_rows(self.state, rows, stats))
 
 
-_SAVED: dict[tuple[str, str], str] = {}
+_SAVED: dict[tuple, str] = {}
 
 
 def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None) -> tuple[str, DataFrame]:
@@ -355,7 +359,7 @@ def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None)
     loaded = SalesModel.load(spark, path)
     preds = loaded.predict_features(rows)
     metrics = regression_metrics(preds.withColumn("model", F.lit("forest")), ["model", "split"])
-    _SAVED[(spark.sparkContext.applicationId, base_dir)] = path
+    _SAVED[session_key(spark, base_dir)] = path
     return path, metrics.select("model", "split", "n", "r2", "rmse")
 
 
@@ -366,7 +370,7 @@ def train_and_save_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def saved_model_path(spark: SparkSession, base_dir: str) -> str:
     """Path of the model trained on ``base_dir`` in this session, training it if needed."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = session_key(spark, base_dir)
     if key not in _SAVED:
         train_and_save(spark, base_dir)
     return _SAVED[key]
@@ -421,16 +425,19 @@ def score_unlabelled_sales(spark: SparkSession, base_dir: str, model_path: str |
 
 
 def model_save_load_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predictions of the model before saving and after loading it back, per unlabelled row."""
+    """Predictions of the model before saving and after loading it back in a session of its own,
+    per unlabelled row."""
     forest = fitted_model(spark, base_dir, "forest")
     before = SalesModel(fitted_state(spark, base_dir), forest)
     path = scratch_path(spark, "sales-model")
     before.save(spark, path)
-    after = SalesModel.load(spark, path)
-    unlabelled = unlabelled_rows(spark, base_dir)
-    a = before.score(unlabelled).select(S.ROW_ID, F.col("prediction").alias("prediction_saved"))
-    b = after.score(unlabelled).select(S.ROW_ID, F.col("prediction").alias("prediction_loaded"))
-    return a.join(b, S.ROW_ID)
+    fresh = spark.newSession()
+    after = SalesModel.load(fresh, path).score(unlabelled_rows(fresh, base_dir))
+    loaded_path = scratch_path(spark, "loaded-predictions")
+    after.select(S.ROW_ID, F.col("prediction").alias("prediction_loaded")).write.parquet(loaded_path)
+    saved = before.score(unlabelled_rows(spark, base_dir)).select(
+        S.ROW_ID, F.col("prediction").alias("prediction_saved"))
+    return saved.join(spark.read.parquet(loaded_path), S.ROW_ID)
 
 
 def csv_roundtrip(spark: SparkSession, predictions: DataFrame, path: str) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from shelfcast import schema as S
 from shelfcast.functions import features as FX
 from shelfcast.operators.quantiles import exact_quantiles, group_mode
-from shelfcast.sources.tables import labelled_rows, unlabelled_rows
+from shelfcast.session import materialize
+from shelfcast.sources.tables import labelled_rows, read_table, unlabelled_rows
 
-# Most distinct values a learned vocabulary or per-group statistic may have.
+# Most distinct values a learned vocabulary or per-group statistic may have. Every level of a
+# one-hot column is a model feature, so a fit with more would not be a usable model.
 MAX_LEVELS = 100_000
 
 CODE_COLUMNS = [S.FAT, S.SIZE, S.LOCATION, S.OUTLET_TYPE]
@@ -98,7 +100,7 @@ class PreparationState:
         last_edge = None
         codes: dict[str, list] = {c: [] for c in CODE_COLUMNS}
         levels: dict[str, list] = {c: [] for c in ONE_HOT_COLUMNS}
-        for r in _collect_bounded(table, "the preparation state"):
+        for r in table.collect():  # its parts were checked when they were learned
             if r.name == "weight_mean":
                 stats.weight_mean[r.group_value] = r.num_value
             elif r.name == "size_mode":
@@ -133,7 +135,7 @@ def fit_group_stats(rows: DataFrame) -> GroupStats:
     Per-group and overall values come from the same ``rollup`` pass; the mode is taken on
     the driver from the (outlet type, size) count table, whose size is checked.
     """
-    rows = rows.cache()
+    rows = rows.cache()  # read by several aggregations, all of which end in here
     stats = GroupStats()
     overall = F.grouping_id() == 1
     for r in _collect_bounded(rows.rollup(S.ITEM_TYPE).agg(
@@ -156,12 +158,13 @@ def fit_group_stats(rows: DataFrame) -> GroupStats:
     whole = exact_quantiles(rows, [], S.VISIBILITY, [0.5]).first()
     stats.visibility_median[None] = whole.value if whole else None
     stats.visibility_mean = rows.agg(F.avg(_repaired_visibility(stats))).first()[0]
+    rows.unpersist()
     return stats
 
 
 def fit_preparation(labelled: DataFrame) -> PreparationState:
     """Learn everything feature preparation needs from deduplicated labelled rows."""
-    labelled = labelled.cache()
+    labelled = materialize(labelled, "labelled-rows")
     stats = fit_group_stats(labelled)
     edge = labelled.agg(FX.last_bin_edge(F.max(S.PRICE)).alias("e")).first()[0]
     cols = CODE_COLUMNS + ONE_HOT_COLUMNS
@@ -191,7 +194,7 @@ def _repaired_visibility(stats: GroupStats) -> Column:
 
 
 def prepared_columns(state: PreparationState, stats: GroupStats) -> dict[str, Column]:
-    """Every feature of the layout as a double column expression, by feature name."""
+    """Every feature but the one-hot indicators as a double column expression, by name."""
     weight = F.coalesce(F.col(S.WEIGHT), _lookup(stats.weight_mean, F.col(S.ITEM_TYPE), "double"),
                         F.lit(stats.weight_mean.get(None)).cast("double"))
     size = F.coalesce(F.col(S.SIZE), _lookup(stats.size_mode, F.col(S.OUTLET_TYPE), "string"),
@@ -212,16 +215,28 @@ def prepared_columns(state: PreparationState, stats: GroupStats) -> dict[str, Co
         levels = state.codes[col]
         code = _lookup({v: i for i, v in enumerate(levels)}, cleaned_text[col], "int")
         cols[col] = F.coalesce(code, F.lit(len(levels))).cast("double")
-    band = FX.price_band(S.PRICE)
-    for col, level, name in state.indicator_names():
-        source = band if col == "MRP_Category" else F.col(col)
-        cols[name] = F.coalesce((source == F.lit(level)).cast("double"), F.lit(0.0))
     return cols
 
 
+def _indicators(value: Column, levels: list[str]) -> Column:
+    """Array with a 1 at the place of ``value`` in ``levels`` and 0 elsewhere."""
+    n = len(levels)
+    if not n:
+        return F.array().cast("array<double>")
+    place = F.array_position(F.array(*map(F.lit, levels)), value).cast("int")
+    zeros = lambda k: F.array_repeat(F.lit(0.0), k)
+    return F.when(place > 0, F.concat(zeros(place - 1), F.array(F.lit(1.0)), zeros(F.lit(n) - place))) \
+        .otherwise(zeros(F.lit(n)))
+
+
 def features_array(state: PreparationState, stats: GroupStats) -> Column:
+    """All features in the order of ``feature_names``; the plan has one expression for each
+    one-hot column, however many levels it has."""
     cols = prepared_columns(state, stats)
-    return F.array(*[cols[name] for name, _ in state.feature_names()])
+    return F.concat(
+        F.array(*[cols[name] for name, _ in BASE_FEATURES]),
+        *[_indicators(F.col(c), state.levels[c][1:]) for c in ONE_HOT_COLUMNS],
+        _indicators(FX.price_band(S.PRICE), FX.PRICE_BAND_LABELS[1:]))
 
 
 def batch_stats(state: PreparationState, rows: DataFrame) -> GroupStats:
@@ -238,12 +253,19 @@ def prepare_rows(state: PreparationState, rows: DataFrame, stats: str = "fitted"
 
 # ---- jobs over the stored tables --------------------------------------------------------
 
-_FITTED: dict[tuple[str, str], PreparationState] = {}
+_FITTED: dict[tuple, PreparationState] = {}
+
+
+def session_key(spark: SparkSession, base_dir: str) -> tuple:
+    """What names the labelled table within a session: its folder and the files it consists of,
+    so that nothing learned from it outlives an append."""
+    files = read_table(spark, base_dir, S.LABELLED_TABLE).inputFiles()
+    return spark.sparkContext.applicationId, base_dir, hash(tuple(sorted(files)))
 
 
 def fitted_state(spark: SparkSession, base_dir: str) -> PreparationState:
     """The state fitted on the labelled table of ``base_dir``, fitted once per session."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = session_key(spark, base_dir)
     if key not in _FITTED:
         _FITTED[key] = fit_preparation(labelled_rows(spark, base_dir))
     return _FITTED[key]

@@ -1,6 +1,5 @@
-"""The large-table paths of the shared operators, forced on small inputs: distributed ranking,
-sketch-bracketed exact quantiles and shuffled statistic joins must give the same answers as
-the single-task versions, including on a group holding most of the rows."""
+"""Distributed ranking, sketch-bracketed exact quantiles and statistic joins must give the same
+answers as window functions and Spark's own percentile, also on a group holding most rows."""
 
 from __future__ import annotations
 
@@ -26,7 +25,7 @@ def skewed(spark):
 
 def test_distributed_ranking_equals_window(spark, skewed):
     order = [F.desc("v"), F.asc("id")]
-    got = row_number_within(skewed, ["g"], order, single_task_rows=0)
+    got = row_number_within(skewed, ["g"], order)
     want = skewed.withColumn("want", F.row_number().over(
         Window.partitionBy("g").orderBy(*order)))
     diff = got.join(want, ["id", "g"]).where(F.col("rank") != F.col("want")).count()
@@ -34,13 +33,12 @@ def test_distributed_ranking_equals_window(spark, skewed):
 
 
 def test_distributed_ranking_without_groups(spark, skewed):
-    got = row_number_within(skewed, [], [F.asc("id")], single_task_rows=0)
+    got = row_number_within(skewed, [], [F.asc("id")])
     assert got.where(F.col("rank") != F.col("id") + 1).count() == 0
 
 
-def test_sketch_bracketed_quantiles_equal_exact_percentile(spark, skewed, monkeypatch):
+def test_sketch_bracketed_quantiles_equal_exact_percentile(spark, skewed):
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    monkeypatch.setattr(Q, "ONE_TASK_GROUP_ROWS", 0)
     got = Q.exact_quantiles(skewed, ["g"], "v", probs, accuracy=500).collect()
     want = skewed.where(F.col("v").isNotNull()).groupBy("g").agg(
         F.count(F.lit(1)).alias("n"), F.percentile("v", probs).alias("q")).collect()
@@ -51,8 +49,7 @@ def test_sketch_bracketed_quantiles_equal_exact_percentile(spark, skewed, monkey
         assert r["value"] == pytest.approx(want[r["g"]]["q"][r["q_index"]], abs=1e-9)
 
 
-def test_sketch_bracketed_quantiles_without_groups(spark, skewed, monkeypatch):
-    monkeypatch.setattr(Q, "ONE_TASK_GROUP_ROWS", 0)
+def test_sketch_bracketed_quantiles_without_groups(spark, skewed):
     got = {r["q_index"]: r["value"]
            for r in Q.exact_quantiles(skewed, [], "v", [0.5, 0.99], accuracy=500).collect()}
     want = skewed.agg(F.percentile("v", [0.5, 0.99])).first()[0]
@@ -68,10 +65,19 @@ def test_group_mode_ties_go_to_the_smallest_value(spark):
     assert got == {"a": ("x", 2, 4), "b": ("z", 1, 1)}
 
 
-@pytest.mark.parametrize("bound", [0, 1_000_000])
-def test_attach_by_shuffle_or_broadcast(spark, skewed, bound):
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_attach_by_shuffle_or_broadcast(spark, skewed, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        check_attached_means(skewed)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def check_attached_means(skewed):
     stats = skewed.groupBy("g").agg(F.avg("v").alias("mean_v"))
-    got = attach(skewed, stats, ["g"], max_broadcast_rows=bound)
+    got = attach(skewed, stats, ["g"])
     want = skewed.withColumn("want", F.avg("v").over(Window.partitionBy("g")))
     joined = got.join(want.select("id", "want"), "id")
     assert joined.count() == skewed.count()

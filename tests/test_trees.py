@@ -1,5 +1,5 @@
 """Tree ensembles: exact attributions against a brute-force Shapley enumeration, additivity,
-compiled scoring and the integrity checks, on small hand-built forests and the stored one."""
+scoring and the integrity checks, on small hand-built forests and the stored one."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from shelfcast.functions.trees import ForestExplainer, Node, forest_expression
+from shelfcast.functions.trees import ForestExplainer, ForestScorer, Node, forest_from_rows
 from shelfcast.plans import forest as FO
 from shelfcast.sources.tables import read_table
 
@@ -120,17 +120,43 @@ def test_attributions_add_up_to_the_prediction():
     x = _matrix(ROWS)
     phi = explainer.contributions(x)
     want = [sum(brute_force_predict(t, r) for t in forest) / len(forest) for r in ROWS]
-    assert explainer.predict(x) == pytest.approx(want, abs=1e-12)
+    assert ForestScorer(forest, FEATURES).predict(x) == pytest.approx(want, abs=1e-12)
     assert phi.sum(axis=1) + explainer.base_value == pytest.approx(want, abs=1e-12)
 
 
-def test_compiled_expression_and_spark_attributions(spark):
+def test_attributions_of_a_path_with_many_features():
+    """A chain that tests one more feature at each node: no table of all pass patterns fits."""
+    features = [f"f{i}" for i in range(14)]
+    chain = {}
+    for i, f in enumerate(features):
+        chain[2 * i] = Node(f, 0.5, 2 * i + 1, 2 * i + 2, 100.0 - 5 * i, None)
+        chain[2 * i + 1] = Node(None, None, None, None, 5.0, float(i))
+    chain[28] = Node(None, None, None, None, 30.0, 20.0)
+    row = {f: float(i % 5 != 3) for i, f in enumerate(features)}
+    got = ForestExplainer([chain], features).contributions(np.array([list(row.values())]))[0]
+    want = brute_force(chain, features, row)
+    assert got == pytest.approx([want[f] for f in features], abs=1e-9)
+
+
+@pytest.mark.parametrize("change", [
+    {"threshold": None}, {"left_child": None}, {"left_child": 9}, {"left_child": 2}, {"left_child": 0}])
+def test_damaged_trees_are_named(change):
+    leaf = {"feature": None, "threshold": None, "left_child": None, "right_child": None, "cover": 1.0}
+    root = {"tree_id": 7, "node_id": 0, "feature": "a", "threshold": 0.5, "left_child": 1,
+            "right_child": 2, "cover": 2.0, "value": None}
+    leaves = [leaf | {"tree_id": 7, "node_id": i, "value": 1.0} for i in (1, 2)]
+    assert len(forest_from_rows([root, *leaves])) == 1
+    with pytest.raises(ValueError, match=r"\[7\]"):
+        forest_from_rows([root | change, *leaves])
+
+
+def test_spark_predictions_and_attributions(spark):
     forest = _forest()
     df = spark.createDataFrame(
         [(i, r["a"], r["b"], r["c"]) for i, r in enumerate(ROWS)],
         "row_id bigint, a double, b double, c double")
-    pred = {r["row_id"]: r["p"] for r in df.select(
-        "row_id", forest_expression(forest, F.col).alias("p")).collect()}
+    pred = {r["row_id"]: r["prediction"]
+            for r in FO.predict_with_forest(df, forest, FEATURES).collect()}
     shap = FO.attribute_rows(df, forest, FEATURES).collect()
     assert len(shap) == len(ROWS) * len(FEATURES)
     for i, row in enumerate(ROWS):
