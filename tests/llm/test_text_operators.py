@@ -61,7 +61,8 @@ def test_codec_matches_the_tokenizers_library(spark, odd, tokenizer):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
     extra = ["a<|endoftext|> b", "don't  stop\n \nhere   now ", "12½³ नमस्ते"]
     docs = odd.select("doc_id", "text").union(spark.createDataFrame([(100 + i, t) for i, t in enumerate(extra)], "doc_id long, text string"))
-    for r in bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer).collect():
+    for r in bpe.decode_ids(bpe.encode_texts(docs, tokenizer, decoded_col="same_pass"), tokenizer).collect():
+        assert r.same_pass == r.decoded
         assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded == (r.text or "")
 
