@@ -159,11 +159,12 @@ def _open_blocks(shared: DataFrame, component: DataFrame) -> DataFrame:
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        width: int = 5, percent: int = 80) -> DataFrame:
-    """``id, n_shingles, component_id`` for each row of ``docs``, ids being unique longs.
+    """``id, n_shingles, component_id`` for each row of ``docs``, ids being longs.
 
     ``component_id`` is the smallest id reachable by links, the document's own included. Null
     and empty texts and those without words have no shingles and no links; a text of fewer
-    than ``width`` words is one shingle. Rows with a null id are left out.
+    than ``width`` words is one shingle. Rows with a null id are left out; rows that share an id are
+    one document and get the same component.
     """
     ship_library(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")

@@ -29,7 +29,7 @@ UNKNOWN = "und"
 ROW = 512
 SAMPLE_CHARS = 24_000  # letters of labelled text learned for each language, at most
 SAMPLE_DOCS = 60  # documents they come from, at most
-MAX_LANGUAGES = 200
+MAX_LANGUAGES = 200  # languages that can be learned, those with most texts first
 
 
 @dataclass
@@ -99,7 +99,7 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
         roots.append(at)
         at += table.size
     bits = np.array([math.log2(len(t) + 2) for t in samples.values()])
-    step = np.concatenate([t.ravel() for t in tables])
+    step = np.concatenate([t.ravel() for t in tables]) if tables else np.zeros(0, np.int64)
     return LanguageModel([*samples], bits, letters, np.array(roots, np.int64), step.astype(np.int32) if at < 1 << 30 else step)
 
 
@@ -150,6 +150,8 @@ def count_phrases(model: LanguageModel, column: np.ndarray, texts: list[str]) ->
 
 def classify(model: LanguageModel, column: np.ndarray, texts: list[str]) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; see ``predict_language``."""
+    if not model.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
     phrases, size = count_phrases(model, column, texts)
     entropy = phrases * model.bits / np.maximum(size, 1)[:, None]
     order = np.sort(entropy, axis=1)
@@ -164,13 +166,14 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Learn from rows that have a text and a language.
 
     From each language come ``SAMPLE_DOCS`` different texts picked by the hash of their id, a
-    slice of each; this bounds what reaches the driver, however large the table is.
+    slice of each; this bounds what reaches the driver, however large the table is. Without such
+    rows the model has no languages, and every text is ``und`` to it.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if not counts or len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"{len(counts)} languages are labelled; 1 to {MAX_LANGUAGES} can be learned")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+    if not counts:
+        return build_model({})
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 8.0 * SAMPLE_DOCS / n)))
     slice_chars = 2 * SAMPLE_CHARS // SAMPLE_DOCS
     picked = (rows.withColumn("pick", F.pmod(F.xxhash64("id"), F.lit(1 << 30)))

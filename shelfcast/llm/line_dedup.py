@@ -82,13 +82,18 @@ def _find_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  _lists(n, end, pa.int32()), _lists(n, words, pa.int32())], ["id", "hash", "start", "end", "words"])
 
 
+def _in_order(spans: list[dict]) -> list[dict]:
+    """Spans by their start; each is there once for every row that repeats the document, and one is enough."""
+    return [*{s["start"]: s for s in sorted(spans, key=lambda s: s["start"])}.values()]
+
+
 def _chunk_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of repeated chunks; ``first`` marks the copies that stay."""
     for batch in batches:
         rows: dict[str, list] = {k: [] for k in ("hash", "id", "start", "end", "words", "first", "bytes")}
         for i, text, spans in zip(*(batch.column(k).to_pylist() for k in ("id", "text", "spans"))):
             raw, seen = text.encode(), set()
-            for s in sorted(spans, key=lambda s: s["start"]):
+            for s in _in_order(spans):
                 first = s["keep"] == i and s["hash"] not in seen
                 seen.add(s["hash"])
                 for k, v in (("hash", s["hash"]), ("id", i), ("start", s["start"]), ("end", s["end"]), ("words", s["words"]),
@@ -102,7 +107,7 @@ def _chunk_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_spans(text: str, spans: list[dict], min_words: int) -> tuple[str, int]:
     """Text without the rows of adjoining spans that hold ``min_words`` words, and how many words went."""
     raw, runs = text.encode(), []
-    for s in sorted(spans, key=lambda s: s["start"]):
+    for s in _in_order(spans):
         if runs and runs[-1][1] == s["start"]:
             runs[-1][1:] = s["end"], runs[-1][2] + s["words"]
         else:
@@ -132,7 +137,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                              min_words: int = 20) -> DataFrame:
     """``docs`` without repeated passages, and the number of words taken from each text in ``removed_col``.
 
-    Ids are unique longs. A null text stays null and an empty one empty. A text that consists of
+    Ids are longs; rows that share one are copies of one document and are treated alike. A null text stays null and an empty one empty. A text that consists of
     repeated passages alone becomes empty. Rows with a null id stay as they are, and do not count
     as copies.
     """

@@ -60,10 +60,14 @@ def _matches(text: Column) -> Column:
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """``id, kind, start, end, match, before`` of every match in ``docs(id, text)``; places are code points."""
+    """``id, kind, start, end, match, before`` of every match in ``docs(id, text)``; places are code points.
+
+    Rows that share an id are copies of one document, whose matches are returned once.
+    """
     found = docs.select("id", F.explode(_matches(F.col("text"))).alias("m")).select("id", "m.*")
-    order = Window.partitionBy("id", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = F.sum(F.col("gap") + F.length("match")).over(order)
+    order = Window.partitionBy("id", "kind").orderBy("n")
+    found = found.withColumn("last", F.lag("n", 1, -1).over(order)).where("last != n")
+    end = F.sum(F.col("gap") + F.length("match")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return found.withColumn("end", end).select("id", "kind", (F.col("end") - F.length("match")).alias("start"), "end", "match", "before")
 
 
@@ -129,7 +133,7 @@ def _secrets(candidates: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, spans`` for each row of ``docs``: structs of start, order of the kind, kind and end, in this order.
 
-    Ids are unique. Null and empty texts have no spans. Matches of one kind never overlap; those of
+    Rows that share an id are copies of one document. Null and empty texts have no spans. Matches of one kind never overlap; those of
     different kinds can. A secret that lies within a span of another kind is left out.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

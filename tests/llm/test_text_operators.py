@@ -77,8 +77,8 @@ def test_language_held_out(spark, odd):
     assert sum(r.lang == r.lang_pred for r in held_out) >= 0.95 * len(held_out)
     got = {r.doc_id: r for r in language.predict_language(odd, model).collect()}
     assert [got[i].lang_pred for i in (0, 1, 2)] == ["und"] * 3 and all(0 <= r.score <= 1 for r in got.values())
-    with pytest.raises(ValueError):
-        language.fit_languages(docs.limit(0))
+    untaught = language.predict_language(docs.limit(5), language.fit_languages(docs.limit(0))).collect()
+    assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)}
 
 
 def test_repeated_passages_go_and_other_text_stays(spark, odd):
@@ -148,6 +148,8 @@ def test_quality_held_out(spark, odd):
     held_out = [i for i in scores if i % 4 == 2]
     assert sum((scores[i] >= 0.7) == (i < 500) for i in held_out) >= 0.95 * len(held_out)
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, m).collect())
+    for few_docs, few_labels in ((docs, labels.limit(0)), (docs.limit(0), labels), (docs, labels.where("quality = 0"))):
+        assert {r.score for r in quality.score_quality(odd, quality.fit_quality(few_docs, few_labels)).collect()} == {0.5}
 
 
 def test_fingerprint_likeness(spark, odd):
@@ -174,6 +176,21 @@ def test_personal_data_spans(spark, odd):
     assert len(got) == 11 and not any(got[i] for i in range(10))
 
 
+def test_repeated_rows_change_nothing(spark, tokenizer):
+    """A table in which some rows are there twice or three times gives each copy what the document gets without copies."""
+    # The address is made up for the test.
+    rng = random.Random(12)
+    passage = words(rng, 60)
+    docs = spark.createDataFrame([(i, f"{words(rng, 40)} {passage if i % 2 else ''} a{i}@b.example, {words(rng, 30)} c{i}@d.example") for i in range(12)],
+                                 "doc_id long, text string")
+    more = docs.union(docs.where("doc_id < 5")).union(docs.where("doc_id = 1"))
+    learn = F.col("doc_id") >= 5  # copies count as rows to learn from, so those of other rows are compared
+    for run in (line_dedup.remove_repeated_passages, personal_data.find_personal_data, jaccard_join.jaccard_components,
+                lambda d: lm_scoring.score_texts(d, learn).select("doc_id", "n_tokens", "n_known", F.round("base_score", 6), F.round("score", 6))):
+        once, again = run(docs).collect(), run(more).collect()
+        assert len(once) == 12 and len(again) == 18 and {*map(str, again)} == {*map(str, once)}
+
+
 def test_empty_tables(spark, odd, tokenizer):
     none = odd.limit(0)
     assert jaccard_join.jaccard_components(none).count() == 0
