@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import ship_library
+from shelfcast.llm.workers import prepare_workers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -219,7 +219,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_co
     names are replaced.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizer)  # a vocabulary file, a few MB
     added = {ids_col: "array<int>"} | ({decoded_col: "string"} if decoded_col else {})
     docs = docs.drop(*added)
@@ -235,6 +235,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_co
                 if decoded_col:
                     new.append(pa.array([codec.decode(np.frombuffer(p, np.int32).tolist()) for p in packed], pa.string()))
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
+        codec.cache.clear()  # the worker lives on, and other tasks need its memory
 
     return docs.mapInArrow(run, docs.withColumns({c: F.lit(None).cast(t) for c, t in added.items()}).schema)
 
@@ -242,7 +243,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_co
 def decode_ids(docs: DataFrame, tokenizer: str, ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
     """``docs`` with ``decoded_col``, the text of the token ids. Null ids count as none: empty text."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
     docs = docs.drop(decoded_col)
 

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.words import _BASE, mix, shingle_sets
-from shelfcast.session import materialize, ship_library
+from shelfcast.llm.workers import prepare_workers
+from shelfcast.session import materialize
 
 BAND = 1.5  # largest by smallest size in a band
 SMALL_PARTS = 2  # words of fewer shingles carry too little to join on ...
@@ -166,7 +167,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     than ``width`` words is one shingle. Rows with a null id are left out; rows that share an id are
     one document and get the same component.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     sets = materialize(source.mapInArrow(_sketches(width, percent),
                                          "id long, size long, sum long, parity long, keys array<long>"), "sketches")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.words import blocks, text_buffer
-from shelfcast.session import ship_library
+from shelfcast.llm.workers import prepare_workers
 
 UNKNOWN = "und"
 ROW = 512
@@ -196,7 +196,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     first language in alphabetical order wins.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)  # bounded by SAMPLE_CHARS and MAX_LANGUAGES
     docs = docs.drop(lang_col, score_col)
 

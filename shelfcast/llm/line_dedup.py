@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.words import _BASE, blocks, hash_spans, mix, text_buffer, word_spans
-from shelfcast.session import materialize, ship_library
+from shelfcast.llm.workers import prepare_workers
+from shelfcast.session import materialize
 
 _SPANS = "__repeated_spans"
 LINE_WORDS = 4  # average words in a line that has no line break
@@ -141,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeated passages alone becomes empty. Rows with a null id stay as they are, and do not count
     as copies.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     found = materialize(source.mapInArrow(_find_chunks, "id long, hash array<long>, start array<int>, end array<int>, words array<int>"), "chunks")
     single = found.select("id", F.explode("hash").alias("hash"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bpe import _codec
-from shelfcast.session import ship_library
+from shelfcast.llm.workers import prepare_workers
 
 KEYS = ["source", "lang", "tokenizer"]
 _TABLES = {
@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizers: dict[str, str], text_col: str = "t
     The text column and any column of these names are left out. A null text has no tokens.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizers)  # vocabulary files, a few MB each
     docs = docs.drop("tokenizer", "tokens")
 
