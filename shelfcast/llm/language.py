@@ -2,9 +2,10 @@
 
 Each language is represented by a suffix automaton over a sample of its labelled text. A
 document is read against each automaton from left to right, always taking the longest piece
-that occurs in the sample; the fewer pieces it takes, the closer the languages. The number of
-phrases times the bits that point to a place in the sample, per letter, estimates the cross
-entropy, and the language with the smallest one wins.
+that occurs in the sample; the fewer pieces it takes, the closer the languages. A letter that
+the sample lacks is a piece of its own. Each piece costs the same bits in every language, enough
+to point to any place in a full sample or to any letter there is, so a small sample is no
+advantage, and the language with the fewest pieces wins.
 
 Whole texts are read. To keep NumPy busy, texts are laid out in rows of ``ROW`` letters that are
 read side by side; a row starts a new phrase, for every language alike.
@@ -12,7 +13,6 @@ read side by side; a row starts a new phrase, for every language alike.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,10 +34,9 @@ MAX_LANGUAGES = 200  # languages that can be learned, those with most texts firs
 
 @dataclass
 class LanguageModel:
-    """``step[state + letter]`` holds twice the next state, plus one where a phrase ends."""
+    """``step[state + letter]`` holds twice the next state, plus one where a phrase begins."""
 
     languages: list[str]
-    bits: np.ndarray  # to point to a place in each language's sample
     letters: str
     roots: np.ndarray
     step: np.ndarray
@@ -78,8 +77,8 @@ def _letters_of(text: str) -> str:
 
 
 def build_model(samples: dict[str, str]) -> LanguageModel:
-    """Automata of each language's sample text. Columns: 0 fills rows, 1 is any unknown letter."""
-    samples = {lang: _letters_of(t)[:SAMPLE_CHARS] for lang, t in sorted(samples.items())}
+    """Automata of each language's sample text; one without letters is left out. Columns: 0 fills rows, 1 is any unknown letter."""
+    samples = {lang: letters[:SAMPLE_CHARS] for lang, t in sorted(samples.items()) if (letters := _letters_of(t))}
     letters = "".join(sorted(set("".join(samples.values())) | {" "}))
     width = len(letters) + 2
     code = {c: i + 2 for i, c in enumerate(letters)}
@@ -91,16 +90,15 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
         for c, to in moves[0].items():
             start[c] = (at + to * width) * 2 + 1
         table[:] = start
-        for s, m in enumerate(moves):
+        for s, m in enumerate(moves[1:], 1):
             for c, to in m.items():
                 table[s, c] = (at + to * width) * 2
         table[:, 0] = (at + np.arange(len(moves)) * width) * 2
         tables.append(table)
         roots.append(at)
         at += table.size
-    bits = np.array([math.log2(len(t) + 2) for t in samples.values()])
     step = np.concatenate([t.ravel() for t in tables]) if tables else np.zeros(0, np.int64)
-    return LanguageModel([*samples], bits, letters, np.array(roots, np.int64), step.astype(np.int32) if at < 1 << 30 else step)
+    return LanguageModel([*samples], letters, np.array(roots, np.int64), step.astype(np.int32) if at < 1 << 30 else step)
 
 
 @lru_cache(maxsize=1)
@@ -118,8 +116,8 @@ def _columns(letters: str) -> np.ndarray:
     return column
 
 
-def count_phrases(model: LanguageModel, column: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases of each text (rows) in each language (columns), and its number of letters and gaps."""
+def count_phrases(model: LanguageModel, column: np.ndarray, texts: list[str]) -> np.ndarray:
+    """Phrases of each text (rows) in each language (columns)."""
     space = model.letters.index(" ") + 2
     points = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
     codes = column[points]
@@ -138,39 +136,38 @@ def count_phrases(model: LanguageModel, column: np.ndarray, texts: list[str]) ->
     of_row = np.repeat(np.arange(len(texts)), rows)
     for k, root in enumerate(model.roots):
         state = np.full(grid.shape[1], root, model.step.dtype)
-        ended = np.ones(grid.shape[1], model.step.dtype)
+        begun = np.zeros(grid.shape[1], model.step.dtype)
         for letters in grid:
             state += letters
             state = model.step.take(state)
-            ended += state & 1
+            begun += state & 1
             state >>= 1
-        phrases[:, k] = np.bincount(of_row, ended, minlength=len(texts))
-    return phrases, size
+        phrases[:, k] = np.bincount(of_row, begun, minlength=len(texts))
+    return phrases
 
 
 def classify(model: LanguageModel, column: np.ndarray, texts: list[str]) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; see ``predict_language``."""
     if not model.languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    phrases, size = count_phrases(model, column, texts)
-    entropy = phrases * model.bits / np.maximum(size, 1)[:, None]
-    order = np.sort(entropy, axis=1)
-    score = 1 - order[:, 0] / np.maximum(order[:, 1], 1e-9) if order.shape[1] > 1 else np.ones(len(texts))
+    phrases = count_phrases(model, column, texts)
+    order = np.sort(phrases, axis=1)
+    score = 1 - order[:, 0] / np.maximum(order[:, 1], 1) if order.shape[1] > 1 else np.ones(len(texts))
     letter = _is_letter()
     known = [bool(letter[np.frombuffer(t.encode("utf-32-le", "replace"), np.uint32)].any()) for t in texts]
-    best = entropy.argmin(axis=1)
+    best = phrases.argmin(axis=1)
     return ([model.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known)], np.where(known, score, 0.0))
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from rows that have a text and a language.
+    """Learn from rows that have a text with a letter and a language other than ``und``, which says that it is not known.
 
     From each language come ``SAMPLE_DOCS`` different texts picked by the hash of their id, a
     slice of each; this bounds what reaches the driver, however large the table is. Without such
     rows the model has no languages, and every text is ``und`` to it.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "lang is not null and text is not null")
+        (F.col("lang") != UNKNOWN) & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
     if not counts:
         return build_model({})

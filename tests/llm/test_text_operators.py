@@ -81,6 +81,17 @@ def test_language_held_out(spark, odd):
     assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)}
 
 
+def test_languages_with_few_or_no_letters_win_nothing(spark):
+    rng = random.Random(5)
+    kinds = {"aa": "an er th in on ed", "bb": "ciü ung sch ein ver"}
+    rows = [(words(rng, 40, kinds[k]), k) for k in rng.choices(list(kinds), k=100)]
+    few = [("12 345 6", "zxx"), ("7 89", "und"), (rows[0][0], "und"), ("a 1", "cc"), ("ein", "dd")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + few)], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs)
+    assert model.languages == ["aa", "bb", "cc", "dd"]
+    assert all(r.lang_pred == r.lang for r in language.predict_language(docs.where("doc_id < 100"), model).collect())
+
+
 def test_repeated_passages_go_and_other_text_stays(spark, odd):
     rng = random.Random(8)
     passage = words(rng, 90)
