@@ -1,18 +1,19 @@
-"""Removal of passages that many documents repeat.
+"""Removal of passages that documents repeat.
 
-Texts are cut into short lines: at each line break, and within a line after words picked by
-their hash, so that a passage is cut alike wherever it stands. A rolling hash runs over each
-pair of neighbouring lines, and its local minima bound the chunks. As these bounds depend on
-nearby text alone, text put before a passage does not shift the chunks inside it. A chunk
-always holds two lines or more, about twelve words on average.
+A passage goes where ``min_words`` words in a row or more stand, byte for byte, in a document
+with a smaller id or further up in the same text. Of each passage the first copy stays.
 
-Of each chunk that occurs more than once the first copy stays, in the document with the
-smallest id. Others go where their bytes are equal to that copy's and they stand in a row
-of ``min_words`` repeated words or more; shorter repeats such as set phrases stay.
+Comparing every run of ``min_words`` words would take many times the room of the texts, so
+few words are looked up first. Each text picks seeds, short runs of words whose hash is the
+smallest among their neighbours. Seeds depend on nearby words alone, and every run of
+``min_words`` words holds one, so equal passages share their seeds wherever they stand. Only
+runs whose own seed occurs elsewhere are compared, by 96 bits of hash over their bytes. Texts
+equal as a whole are found by a digest.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,51 +21,77 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.words import _BASE, blocks, hash_spans, mix, text_buffer, word_spans
+from shelfcast.llm.words import _BASE, blocks, mix, text_buffer, word_spans
 from shelfcast.llm.workers import prepare_workers
 from shelfcast.session import materialize
 
 _SPANS = "__repeated_spans"
-LINE_WORDS = 4  # average words in a line that has no line break
-
-
-def _fold(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One hash for each group of consecutive hashes; groups begin at ``starts``."""
-    lengths = np.diff(np.append(starts, len(hashes)))
-    within = np.arange(len(hashes)) - np.repeat(starts, lengths)
+_SEEDS = "__repeated_seeds"
+_OF = "__of"
+_TO_THE_END = (1 << 31) - 1
+_BYTE = np.random.default_rng(6).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_OTHER_BASE = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the bytes of each word, and of each word with the white space after it."""
+    lo, hi = int(starts[0]), int(ends[-1])
+    bounds = np.column_stack((starts, ends)).ravel() - lo
+    lengths = np.diff(np.append(bounds, hi - lo + 1))
     powers = np.full(int(lengths.max()), _BASE, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    return mix(np.add.reduceat(hashes * powers[within], starts))
-
-
-def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text number, hash, first and last byte, and words of every chunk of two lines or more."""
-    starts, _ = word_spans(data, offsets)
-    if not len(starts):
-        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64, np.int64, np.int64))
-    words = hash_spans(data, starts, int(offsets[-1]))
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    breaks = np.cumsum(data[starts[0]:starts[-1] + 1] == 10)[starts - starts[0]]
-    opens = np.ones(len(words), bool)  # the word is the first of its line
-    opens[1:] = (words[:-1] % np.uint64(LINE_WORDS) == 0) | (breaks[1:] != breaks[:-1]) | (text[1:] != text[:-1])
-    line = np.flatnonzero(opens)
-    hashes, of = _fold(words, line), text[line]
-
-    edge = np.ones(len(line) + 1, bool)  # the line is the first of its text
-    edge[1:-1] = of[1:] != of[:-1]
-    rolling = mix(np.append(np.uint64(0), hashes[:-1]) * _BASE + hashes)
-    rolling[edge[:-1]] = ~np.uint64(0)
-    ahead = np.append(rolling[1:], ~np.uint64(0))
-    bound = edge[:-1].copy()  # a chunk begins with this line
-    bound[1:] |= ((rolling < np.append(~np.uint64(0), rolling[:-1])) & (rolling < ahead) & ~edge[1:])[:-1]
-    chunk = np.flatnonzero(bound)
-    first = line[chunk]
-    begin, of = starts[first], of[chunk]
-    end = np.minimum(np.append(begin[1:], offsets[-1]), offsets[of + 1])
-    keep = np.diff(np.append(chunk, len(line))) > 1
-    return tuple(x[keep] for x in (of, _fold(hashes, chunk), begin - offsets[of], end - offsets[of],
-                                   np.diff(np.append(first, len(words)))))
+    within = np.arange(hi - lo + 1) - np.repeat(bounds, lengths)
+    sums = np.add.reduceat(np.append(_BYTE[data[lo:hi]], np.uint64(0)) * powers[within], bounds)
+    word = mix(sums[::2])
+    return word, mix(word + sums[1::2] * _OTHER_BASE)
+
+
+def _runs(word: np.ndarray, spaced: np.ndarray, width: int, base: np.uint64) -> np.ndarray:
+    """Hash of the bytes of every ``width`` words in a row."""
+    n = len(word) - width + 1
+    rolled = np.zeros(n, np.uint64)
+    for k in range(width - 1):
+        rolled = rolled * base + spaced[k:k + n]
+    return mix(rolled * base + word[width - 1:])
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` values in a row."""
+    span = 1
+    while 2 * span <= width:
+        values, span = pick(values[:-span], values[span:]), 2 * span
+    rest = width - span
+    return pick(values[:len(values) - rest], values[rest:]) if rest else values
+
+
+class Words:
+    """The words of some texts: bounds in bytes, text numbers, hashes and seeds."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, min_words: int):
+        self.starts, self.ends = word_spans(data, offsets)
+        self.text = np.searchsorted(offsets, self.starts, side="right") - 1
+        self.min_words, self.seed_words = min_words, max(1, min_words // 4)
+        self.seeds, self.hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        if len(self.starts) < min_words:
+            return
+        self.bytes = _byte_hashes(data, self.starts, self.ends)
+        whole = self.text[min_words - 1:] == self.text[:len(self.text) - min_words + 1]  # the run from this word ends in the same text
+        seeds = _runs(*self.bytes, self.seed_words, _BASE)
+        near = min_words - self.seed_words + 1
+        self.least = np.where(whole, _sliding(np.minimum, seeds, near), np.uint64(0))
+        around = np.zeros(near - 1, np.uint64)
+        self.seeds = np.flatnonzero(_sliding(np.maximum, np.concatenate((around, self.least, around)), near) == seeds)
+        self.hashes = seeds[self.seeds]
+
+    def runs(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word and two hashes of each run of ``min_words`` words whose own seed, the smallest in it, is ``repeated``."""
+        if not len(self.seeds):
+            return self.seeds, self.hashes, self.hashes
+        known = np.full(len(self.starts) - self.seed_words + 1, ~np.uint64(0))
+        known[self.seeds[repeated]] = self.hashes[repeated]
+        at = np.flatnonzero(_sliding(np.minimum, known, self.min_words - self.seed_words + 1) == self.least)
+        return at, *(_runs(*self.bytes, self.min_words, base)[at] for base in (_BASE, _OTHER_BASE))
 
 
 def _lists(lengths: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
@@ -72,64 +99,72 @@ def _lists(lengths: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Lis
     return pa.ListArray.from_arrays(at, pa.array(values, kind))
 
 
-def _find_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_buffer(batch.column("text"))
-        for a, b in blocks(offsets):
-            of, hashes, start, end, words = chunks(data, offsets[a:b + 1])
-            n = np.bincount(of, minlength=b - a)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(a, b - a), _lists(n, hashes.view(np.int64), pa.int64()), _lists(n, start, pa.int32()),
-                 _lists(n, end, pa.int32()), _lists(n, words, pa.int32())], ["id", "hash", "start", "end", "words"])
-
-
-def _in_order(spans: list[dict]) -> list[dict]:
-    """Spans by their start; each is there once for every row that repeats the document, and one is enough."""
-    return [*{s["start"]: s for s in sorted(spans, key=lambda s: s["start"])}.values()]
-
-
-def _chunk_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of repeated chunks; ``first`` marks the copies that stay."""
-    for batch in batches:
-        rows: dict[str, list] = {k: [] for k in ("hash", "id", "start", "end", "words", "first", "bytes")}
-        for i, text, spans in zip(*(batch.column(k).to_pylist() for k in ("id", "text", "spans"))):
-            raw, seen = text.encode(), set()
-            for s in _in_order(spans):
-                first = s["keep"] == i and s["hash"] not in seen
-                seen.add(s["hash"])
-                for k, v in (("hash", s["hash"]), ("id", i), ("start", s["start"]), ("end", s["end"]), ("words", s["words"]),
-                             ("first", first), ("bytes", raw[s["start"]:s["end"]].rstrip())):
-                    rows[k].append(v)
-        yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
-            [("hash", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()),
-             ("first", pa.bool_()), ("bytes", pa.binary())]))
-
-
-def remove_spans(text: str, spans: list[dict], min_words: int) -> tuple[str, int]:
-    """Text without the rows of adjoining spans that hold ``min_words`` words, and how many words went."""
-    raw, runs = text.encode(), []
-    for s in _in_order(spans):
-        if runs and runs[-1][1] == s["start"]:
-            runs[-1][1:] = s["end"], runs[-1][2] + s["words"]
-        else:
-            runs.append([s["start"], s["end"], s["words"]])
-    runs = [r for r in runs if r[2] >= min_words]
-    kept, at = [], 0
-    for start, end, _ in runs:
-        kept.append(raw[at:start])
-        at = end
-    return b"".join([*kept, raw[at:]]).decode(), sum(r[2] for r in runs)
-
-
-def _remove(text_col: str, removed_col: str, min_words: int):
+def _find_seeds(min_words: int):
+    """Seeds of each text of ``min_words`` words or more; the last bit tells whether the text has the seed twice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column("text"))
+            for a, b in blocks(offsets):
+                words = Words(data, offsets[a:b + 1], min_words)
+                of = words.text[words.seeds]
+                seeds = words.hashes & ~np.uint64(1)
+                order = np.lexsort((seeds, of))
+                same = (seeds[order][1:] == seeds[order][:-1]) & (of[order][1:] == of[order][:-1])
+                seeds[order[1:][same]] |= np.uint64(1)
+                n = np.bincount(of, minlength=b - a)
+                long = np.flatnonzero(n)
+                digests = [hashlib.blake2b(data[offsets[a + i]:offsets[a + i + 1]], digest_size=16).digest() for i in long.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(long + a)), pa.array(digests, pa.binary()),
+                     pa.array([int.from_bytes(d[:8], "little", signed=True) for d in digests], pa.int64()),
+                     _lists(n[long], seeds.view(np.int64), pa.int64())], ["id", "digest", "short", "seeds"])
+    return run
+
+
+def _find_runs(id_col: str, text_col: str, min_words: int):
+    """Runs of words to compare, from texts with the numbers of their repeated seeds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column(_SEEDS).is_valid())
+            data, offsets = text_buffer(batch.column(text_col))
+            ids = batch.column(id_col).cast(pa.int64())
+            for a, b in blocks(offsets):
+                words = Words(data, offsets[a:b + 1], min_words)
+                lists = batch.column(_SEEDS).slice(a, b - a)
+                first_seed = np.searchsorted(words.text[words.seeds], np.arange(b - a))
+                repeated = np.zeros(len(words.seeds), bool)
+                repeated[np.repeat(first_seed, lists.value_lengths().to_numpy()) + lists.flatten().to_numpy()] = True
+                at, one, two = words.runs(repeated)
+                of = words.text[at]
+                first_word = np.searchsorted(words.text, np.arange(b - a))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(one.view(np.int64)), pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                     ids.take(pa.array(of + a)), pa.array((at - first_word[of]).astype(np.int32))], ["one", "two", "id", "at"])
+    return run
+
+
+def remove_spans(text: str, begin: np.ndarray, end: np.ndarray) -> tuple[str, int]:
+    """Text without the words from each ``begin`` up to its ``end``, and how many words went."""
+    raw = text.encode()
+    starts, _ = word_spans(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+    n = len(starts)
+    depth = np.bincount(np.minimum(begin, n), minlength=n + 1) - np.bincount(np.minimum(end, n), minlength=n + 1)
+    gone = np.cumsum(depth)[:n] > 0
+    starts[0] = 0  # white space before the first word goes with it
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False]))))
+    cuts = [0, *np.append(starts, len(raw))[edges].tolist(), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode(), int(gone.sum())
+
+
+def _remove(text_col: str, removed_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, gone = [], []
-            for text, spans in zip(batch.column(text_col).to_pylist(), batch.column(_SPANS).to_pylist()):
-                out, n = remove_spans(text, spans, min_words) if spans else (text, 0)
-                texts.append(out)
-                gone.append(n)
-            columns = {c: batch.column(c) for c in batch.schema.names if c != _SPANS} | {text_col: pa.array(texts, pa.string()), removed_col: pa.array(gone, pa.int64())}
+            texts, gone = batch.column(text_col).to_pylist(), np.zeros(len(batch), np.int64)
+            spans = batch.column(_SPANS)
+            for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                begin, end = (x.to_numpy() for x in spans[i].values.flatten())
+                texts[i], gone[i] = remove_spans(texts[i], begin, end)
+            columns = {c: batch.column(c) for c in batch.schema.names if c != _SPANS} | {text_col: pa.array(texts, pa.string()), removed_col: pa.array(gone)}
             yield pa.RecordBatch.from_pydict(columns)
     return run
 
@@ -143,18 +178,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     as copies.
     """
     prepare_workers(docs.sparkSession)
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    found = materialize(source.mapInArrow(_find_chunks, "id long, hash array<long>, start array<int>, end array<int>, words array<int>"), "chunks")
-    single = found.select("id", F.explode("hash").alias("hash"))
-    repeated = single.groupBy("hash").agg(F.min("id").alias("keep"), F.count("*").alias("n")).where("n > 1").drop("n")
-    spans = (found.select("id", F.explode(F.arrays_zip("hash", "start", "end", "words")).alias("c")).select("id", "c.*")
-             .join(repeated, "hash"))
-    by_text = spans.groupBy("id").agg(F.collect_list(F.struct("hash", "start", "end", "words", "keep")).alias("spans"))
-    pieces = materialize(source.where("text is not null").join(by_text, "id").select("id", "text", "spans").mapInArrow(
-        _chunk_bytes, "hash long, id long, start int, end int, words int, first boolean, bytes binary"), "chunk-bytes")
-    same = (pieces.where("not first").join(pieces.where("first").select("hash", "bytes"), ["hash", "bytes"])
-            .groupBy("id").agg(F.collect_list(F.struct("start", "end", "words")).alias(_SPANS))
-            .withColumnRenamed("id", "__of"))
     docs = docs.drop(removed_col)
-    return (docs.join(same, F.col(id_col) == F.col("__of"), "left").drop("__of")
-            .mapInArrow(_remove(text_col, removed_col, min_words), docs.withColumn(removed_col, F.lit(0).cast("long")).schema))
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    found = materialize(source.mapInArrow(_find_seeds(min_words), "id long, digest binary, short long, seeds array<long>"), "seeds")
+    firsts = found.groupBy("digest").agg(F.min("id").alias("keep"), F.max("id").alias("last")).where("keep < last").drop("last")
+    copies = materialize(found.select("id", "digest").join(firsts, "digest").where("id != keep").select("id").distinct(), "copies")
+
+    seeds = found.select("id", "short", F.posexplode("seeds").alias("nth", "seed")).withColumn("key", F.shiftright("seed", 1))
+    repeated = (seeds.groupBy("key").agg(F.min("short").alias("a"), F.max("short").alias("b"), F.max(F.col("seed").bitwiseAND(1)).alias("twice"))
+                .where("a != b or twice = 1").select("key"))
+    by_text = (seeds.select("id", "nth", "key").join(repeated, "key").groupBy("id").agg(F.collect_list("nth").alias(_SEEDS))
+               .join(copies, "id", "left_anti").withColumnRenamed("id", _OF))
+    runs = materialize(docs.join(by_text, F.col(id_col) == F.col(_OF), "left").drop(_OF).mapInArrow(
+        _find_runs(id_col, text_col, min_words), "one long, two int, id long, at int"), "runs")
+    first = (runs.groupBy("one", "two").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
+             .where("first < last").select("one", "two", F.col("first.id").alias("keep"), F.col("first.at").alias("keep_at")))
+    begin = F.when(F.col("id") == F.col("keep"), F.greatest("at", F.col("keep_at") + min_words)).otherwise(F.col("at"))
+    spans = (runs.join(first, ["one", "two"]).where("id != keep or at != keep_at")
+             .select("id", begin.alias("begin"), (F.col("at") + min_words).alias("end"))
+             .union(copies.select("id", F.lit(0), F.lit(_TO_THE_END)))
+             .groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias(_SPANS)).withColumnRenamed("id", _OF))
+    return (docs.join(spans, F.col(id_col) == F.col(_OF), "left").drop(_OF)
+            .mapInArrow(_remove(text_col, removed_col), docs.withColumn(removed_col, F.lit(0).cast("long")).schema))

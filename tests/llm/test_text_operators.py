@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -105,6 +106,28 @@ def test_repeated_passages_go_and_other_text_stays(spark, odd):
     assert kept[0].text is None and kept[1].text == "" and kept[7].text == kept[8].text and kept[3].score == "kept"
 
 
+def test_repeated_words_match_brute_force(spark):
+    """Passages of every length from 15 words, copies with another case, whole copies and repeats within a text."""
+    rng = random.Random(14)
+    texts = []
+    for n in range(15, 60):
+        passage = words(rng, n)
+        other = passage.replace(" ", " X", 1)
+        texts += [f"{words(rng, rng.randint(0, 30))} {p} {words(rng, rng.randint(0, 30))}" for p in (other, passage, passage, other)]
+    texts += texts[:40] + [f"{texts[0]}\n{words(rng, 9)} {texts[0]}", "again " * 70]
+    seen, want = {}, []
+    for i, text in enumerate(texts):
+        w, gone = [*re.finditer(r"\S+", text)], set()
+        for at in range(len(w) - 19):
+            doc, first = seen.setdefault(text[w[at].start():w[at + 19].end()], (i, at))
+            if (doc, first) != (i, at):
+                gone |= {*range(max(at, first + 20) if doc == i else at, at + 20)}
+        want.append([x.group() for k, x in enumerate(w) if k not in gone])
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i].text.split() for i in range(len(texts))] == want
+    assert all(got[i].text == "" for i in range(180, 220) if len(texts[i].split()) >= 20)
+
+
 def test_benchmark_passages_with_edits(spark, odd):
     rng = random.Random(3)
     items = [words(rng, 30) for _ in range(20)]
