@@ -147,6 +147,20 @@ def test_benchmark_passages_with_edits(spark, odd):
     assert decontamination.find_benchmark_passages(table, bench.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_every_long_word_edited(spark):
+    rng = random.Random(21)
+    items = [words(rng, 40) for _ in range(20)]
+    docs = []
+    for i, item in enumerate(items):
+        w = item.split()
+        for k in sorted(range(len(w)), key=lambda k: -len(w[k]))[:12]:
+            w[k] = "#" + w[k][1:]
+        docs.append((i, f"{words(rng, 50)} {' '.join(w)} {words(rng, 50)}"))
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = decontamination.find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in got} == {(i, i, 12) for i in range(20)}
+
+
 def test_token_totals_follow_changes_once(spark, odd, tokenizer, tmp_path):
     path = str(tmp_path / "rollup")
     token_counts.create_rollup(spark, path)
