@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, decontamination, jaccard_join, language, line_dedup, lm_scoring, personal_data, quality
+from shelfcast.llm import (bpe, decontamination, jaccard_join, language, lexical_search, line_dedup, lm_scoring, personal_data, quality,
+                           token_alignment)
 from shelfcast.sources.tables import read_table
 
 
@@ -71,3 +72,13 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "secret")
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"), count("secret"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted words."""
+    return lexical_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how usual the linked pairs are in all documents."""
+    return token_alignment.align_tokens(read_table(spark, base_dir, "documents"), digest=True)[0].withColumnRenamed("groups", "groups_sha256")
