@@ -10,11 +10,11 @@ count back to the documents.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bpe import tokenizer_content
+from shelfcast.llm.bpe import PIECES, _byte_letters, tokenizer_content
 from shelfcast.llm.workers import prepare_workers
 from shelfcast.session import materialize
 
@@ -42,65 +42,77 @@ def piece_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """The byte that each printable letter of a byte-level vocabulary stands for: itself, or the next letter from 256 on."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-
-
 class Aligner:
     """Encodes texts with a byte-level tokenizer (A) and a sentencepiece model (B) and links their tokens."""
 
     def __init__(self, tokenizer: str, pieces: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(tokenizer)
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
-        self.a.no_truncation()
-        self.a.no_padding()
+        from tiktoken import Encoding
+
+        self.tokenizer, spec, byte = tokenizer, json.loads(tokenizer), _byte_letters()
+        vocab, special = spec["model"]["vocab"], {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        spelled = {i: bytes(byte[c] for c in t) for t, i in vocab.items() if i not in special}
+        joined = [vocab["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in spec["model"]["merges"]]
+        if joined != sorted(joined):
+            raise ValueError("the ids of the tokenizer's merges do not ascend, so they are no ranks")
+        # Strings of special tokens in a text are plain text.
+        self.a = Encoding("a", pat_str=PIECES.pattern, mergeable_ranks={t: i for i, t in spelled.items()}, special_tokens={})
+        known = spelled | special
+        self.bytes_a = [known.get(i, b"") for i in range(max(known) + 1)]
         self.b = SentencePieceProcessor(model_proto=pieces)
-        byte, vocab = _byte_of_letter(), self.a.get_vocab()
-        self.bytes_a = [b""] * (max(vocab.values()) + 1)
-        for token, i in vocab.items():
-            self.bytes_a[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
         self.length_a, self.length_b = (np.array([*map(len, x)], np.int64) for x in (self.bytes_a, self.bytes_b))
         # A token's text in a listing of groups, with what follows it: within its side, and at the end of it.
         self.names = [f"{i}{end}" for n, ends in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;")) for end in ends for i in range(n)]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+    def _encode_a(self, text: str) -> np.ndarray:
+        try:
+            return self.a.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # millions of white-space characters in a row; the other library is slower, but takes them
+            from tokenizers import Tokenizer
+
+            slow = Tokenizer.from_str(self.tokenizer)
+            slow.encode_special_tokens = True
+            slow.no_truncation()
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of a space and each text; none where the tokens don't spell just that."""
-        a = [e.ids for e in self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
+        a, b = [self._encode_a(" " + t) for t in texts], self.b.encode(texts, num_threads=1)
         for k, text in enumerate(texts):
             whole = b" " + text.encode()
-            if not text or b"".join(map(self.bytes_a.__getitem__, a[k])) != whole or b"".join(map(self.bytes_b.__getitem__, b[k])) != whole:
+            if not text or b"".join(map(self.bytes_a.__getitem__, a[k].tolist())) != whole or b"".join(map(self.bytes_b.__getitem__, b[k])) != whole:
                 a[k], b[k] = [], []
-        return a, b
+        return [np.asarray(x, np.int64) for x in a], [np.asarray(x, np.int64) for x in b]
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text its numbers (A tokens, B tokens, groups, links) and listing of groups; per link its text and both ids."""
         a, b = self.encode(texts)
-        counts = np.array([[len(x) for x in a], [len(x) for x in b]], np.int64)
-        ids_a, ids_b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        counts = np.array([[*map(len, a)], [*map(len, b)]], np.int64)
+        ids_a, ids_b = np.concatenate(a), np.concatenate(b)
         ends_a, ends_b = np.cumsum(self.length_a[ids_a]), np.cumsum(self.length_b[ids_b])
         text_ends = np.append(0, ends_a)[np.cumsum(counts[0])]
+        in_a, in_b = (np.zeros(text_ends[-1] + 1, bool) for _ in range(2))
+        in_a[ends_a], in_b[ends_b] = True, True
         # Between two neighbouring ends of any token lies the overlap of one A and one B token, and every overlap is such a stretch.
-        links, groups = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
-        text_of = lambda ends: np.searchsorted(text_ends, ends)
-        numbers = np.stack([*counts, *(np.bincount(text_of(x), minlength=len(texts)) for x in (groups, links))], axis=1)
+        links, group_end = np.flatnonzero(in_a | in_b), in_a & in_b
+        groups = np.flatnonzero(group_end)
+        # For each end, how many ends of a kind come before it: the token or group that it lies in.
+        before = lambda marks: np.cumsum(marks, dtype=np.int32) - marks
+        token_a, token_b, group = before(in_a), before(in_b), before(group_end)
+        links_by_text, groups_by_text = (np.diff(np.searchsorted(x, text_ends, side="right"), prepend=0) for x in (links, groups))
+        numbers = np.stack([*counts, groups_by_text, links_by_text], axis=1)
 
         # The listing has all A tokens of a group, then its B tokens; the last of either side has another sign after it.
-        group_a, group_b = np.searchsorted(groups, ends_a), np.searchsorted(groups, ends_b)
-        before_b, up_to_a = np.searchsorted(group_b, group_a), np.searchsorted(group_a, group_b, side="right")
+        b_until, a_until = token_b[groups] + 1, token_a[groups] + 1
+        group_a, group_b = group[ends_a], group[ends_b]
         listing = np.zeros(len(ids_a) + len(ids_b), np.int64)
-        listing[np.arange(len(ids_a)) + before_b] = ids_a + len(self.bytes_a) * (ends_a == groups[group_a])
-        listing[np.arange(len(ids_b)) + up_to_a] = ids_b + 2 * len(self.bytes_a) + len(self.bytes_b) * (ends_b == groups[group_b])
+        listing[np.arange(len(ids_a)) + np.append(0, b_until)[group_a]] = ids_a + len(self.bytes_a) * group_end[ends_a]
+        listing[np.arange(len(ids_b)) + a_until[group_b]] = ids_b + 2 * len(self.bytes_a) + len(self.bytes_b) * group_end[ends_b]
         names, stops = listing.tolist(), np.cumsum(counts.sum(axis=0)).tolist()
         listed = ["".join(map(self.names.__getitem__, names[x:y]))[:-1] for x, y in zip([0, *stops], stops)]
-        return numbers, listed, text_of(links), ids_a[np.searchsorted(ends_a, links)], ids_b[np.searchsorted(ends_b, links)]
+        return numbers, listed, np.repeat(np.arange(len(texts)), links_by_text), ids_a[token_a[links]], ids_b[token_b[links]]
 
 
 @lru_cache(maxsize=1)
@@ -176,7 +188,6 @@ def _encode(docs: DataFrame, tokenizer: str, pieces: bytes, digest: bool) -> Dat
     schema = docs.sparkSession.createDataFrame([], f"{_DOC}, {_PAIR}").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
         aligner = _aligner(*shared.value)
         width, number = len(aligner.bytes_b), TaskContext.get().partitionId() << 32
         kinds = {"places": pa.binary(), "groups": pa.string(), **{c: pa.int64() for c in ("block", "doc_id", "n_a", "n_b", "n_groups", "n_links")}}

@@ -85,3 +85,9 @@ def test_places_survive_compression():
     assert [sorted(place[row == k].tolist()) for k in range(len(runs))] == [r.tolist() for r in runs]
     row, place = token_alignment.expand(packed.slice(2, 3))
     assert [sorted(place[row == k].tolist()) for k in range(3)] == [r.tolist() for r in runs[2:5]]
+
+
+def test_millions_of_spaces_are_encoded(aligner):
+    text = " " * 3_000_000 + "a"
+    numbers, _, _, a, b = aligner.align([text, "b"])
+    assert numbers[1].tolist() == [1, 1, 1, 1] and sum(len(aligner.bytes_a[i]) for i in aligner.encode([text])[0][0]) == len(text) + 1
