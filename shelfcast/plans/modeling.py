@@ -1,8 +1,8 @@
 """Model jobs: holdout split, linear, forest and boosted regressors of log sales, their
 metrics and comparison, and the saved model (fitted preparation state plus forest).
 
-All fits run on executors: least squares as a tree of per-partition QR factorisations, the
-tree models with Spark MLlib. Only coefficients, trees and metrics reach the driver.
+All fits run on executors: least squares as a tree of per-partition QR factorisations, forests
+with Spark MLlib, boosted trees from sums per node and bin. Only coefficients, trees and metrics reach the driver.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (GBTRegressor, RandomForestRegressionModel,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schema as S
 from shelfcast.functions import features as FX
+from shelfcast.operators.boosting import Boosting, fit_boosted_trees
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ranking import row_number_within
 from shelfcast.plans.preparation import (PreparationState, fitted_state, prepare_rows,
@@ -152,21 +152,10 @@ def tuned_forest() -> RandomForestRegressor:
     return forest_estimator(300, 5, min_leaf=4)
 
 
-def boosted_leafwise() -> GBTRegressor:
-    """Squared-error boosting, 100 rounds at an effective rate of 0.1, trees of at most 16
-    leaves (depth 4, within the 31-leaf limit), at least 20 rows per leaf, 255 bins.
-    MLlib moves each round by twice ``stepSize`` times the residual, hence 0.05."""
-    return GBTRegressor(featuresCol="vector", labelCol="label", predictionCol="prediction",
-                        maxIter=100, stepSize=0.05, maxDepth=4, minInstancesPerNode=20,
-                        maxBins=255, seed=MODEL_SEED, cacheNodeIds=True)
-
-
-def boosted_depthwise() -> GBTRegressor:
-    """Squared-error boosting, 100 rounds at an effective rate of 0.3, depth 6. MLlib has no
-    L2 leaf penalty; leaves are plain means."""
-    return GBTRegressor(featuresCol="vector", labelCol="label", predictionCol="prediction",
-                        maxIter=100, stepSize=0.15, maxDepth=6, maxBins=128,
-                        seed=MODEL_SEED, cacheNodeIds=True)
+# 100 rounds at rate 0.1, at most 31 leaves, at least 20 rows in each.
+BOOSTED_LEAFWISE = Boosting(rounds=100, rate=0.1, max_leaves=31, min_rows=20)
+# 100 rounds at rate 0.3, depth 6, an L2 penalty of 1 on leaf values.
+BOOSTED_DEPTHWISE = Boosting(rounds=100, rate=0.3, max_depth=6, l2=1.0)
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
@@ -220,15 +209,15 @@ def split_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return _PREPARED[key]
 
 
-_ESTIMATORS = {"forest_baseline": baseline_forest, "forest": tuned_forest,
-               "boosted_leafwise": boosted_leafwise, "boosted_depthwise": boosted_depthwise}
+_FORESTS = {"forest_baseline": baseline_forest, "forest": tuned_forest}
+_BOOSTED = {"boosted_leafwise": BOOSTED_LEAFWISE, "boosted_depthwise": BOOSTED_DEPTHWISE}
 
 _MODELS: dict[tuple, object] = {}
 
 
 def fitted_model(spark: SparkSession, base_dir: str, name: str):
     """Model ``name`` fitted on the 'train' rows of ``base_dir``: (coefficients, intercept)
-    for 'linear', else a Spark ML model. Fits are deterministic for a table and seed, so
+    for 'linear', ``BoostedTrees`` for the boosted ones, else a Spark ML model. Fits are deterministic for a table and seed, so
     each is made once per session and shared by every job that needs it."""
     key = (*session_key(spark, base_dir), name)
     if key not in _MODELS:
@@ -236,8 +225,10 @@ def fitted_model(spark: SparkSession, base_dir: str, name: str):
         if name == "linear":
             width = len(train.select("features").first()["features"])
             _MODELS[key] = fit_least_squares(train, width)
+        elif name in _BOOSTED:
+            _MODELS[key] = fit_boosted_trees(train, _BOOSTED[name], S.ROW_ID)
         else:
-            _MODELS[key] = _ESTIMATORS[name]().fit(with_vector(train))
+            _MODELS[key] = _FORESTS[name]().fit(with_vector(train))
     return _MODELS[key]
 
 
@@ -250,6 +241,8 @@ def fit_and_predict(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         coef, intercept = model
         return rows.select(S.ROW_ID, "split", linear_prediction(coef, intercept)
                            .alias("prediction"), "label")
+    if name in _BOOSTED:
+        return rows.select(S.ROW_ID, "split", model.prediction().alias("prediction"), "label")
     return model.transform(with_vector(rows)).select(S.ROW_ID, "split", "prediction", "label")
 
 
