@@ -37,7 +37,7 @@ class Bins:
         row, feature = np.nonzero(found != self.common)
         return row, self.first[feature] + found[row, feature]
 
-    def at_most(self, n_rows: int, row: np.ndarray, cell: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    def at_most(self, row: np.ndarray, cell: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
         """Whether each row's value of its ``feature`` lies in bin ``cut`` or below."""
         out = self.common[feature] <= cut
         own = self.feature[cell] == feature[row]
@@ -119,31 +119,35 @@ def choose_splits(bins: Bins, rules: Rules, keys: np.ndarray, n: np.ndarray, tot
         return run, whole[node] - run[last][group]
 
     (run_n, common_n), (run_total, common_total) = up_to(cell_n, n), up_to(cell_total, total)
-    # Cut after this cell's bin, and before it; either may be next to the common bin.
-    cut = np.concatenate([bin_of, bin_of - 1])
-    below = np.concatenate([common <= bin_of, common < bin_of])
-    left_n = np.concatenate([run_n, run_n - cell_n]) + below * np.tile(common_n, 2)
-    left = np.concatenate([run_total, run_total - cell_total]) + below * np.tile(common_total, 2)
-    node, feature = np.tile(node, 2), np.tile(feature, 2)
-    right_n, right = n[node] - left_n, total[node] - left
-    ok = np.flatnonzero((left_n >= max(rules.min_rows, 1)) & (right_n >= max(rules.min_rows, 1)))
-    node, feature, cut, left_n, left, right_n, right = (a[ok] for a in (node, feature, cut, left_n, left, right_n, right))
-    score = (left / UNIT) ** 2 / (left_n + rules.l2) + (right / UNIT) ** 2 / (right_n + rules.l2)
-    gain = score - (total[node] / UNIT) ** 2 / (n[node] + rules.l2)
+    least, node_n, node_total = max(rules.min_rows, 1), n[node], total[node]
+    whole = (node_total / UNIT) ** 2 / (node_n + rules.l2)
+    gain, cut, left_n, left = np.zeros(len(node)), bin_of.copy(), run_n, run_total
+    # Cut before this cell's bin, right after the common bin if that comes next, or after this cell's bin.
+    previous = np.where(new, NONE, np.roll(bin_of, 1))
+    for own, at in ((1, np.where((common < bin_of) & (previous < common), common, bin_of - 1)), (0, bin_of)):
+        below = common <= at
+        some_n, some = run_n - own * cell_n + below * common_n, run_total - own * cell_total + below * common_total
+        rest_n = node_n - some_n
+        ok = (some_n >= least) & (rest_n >= least)
+        score = (some / UNIT) ** 2 / np.maximum(some_n + rules.l2, 1) + ((node_total - some) / UNIT) ** 2 / np.maximum(rest_n + rules.l2, 1)
+        better = ok & (score - whole > np.maximum(gain, 1e-10 * score))
+        gain, cut = np.where(better, score - whole, gain), np.where(better, at, cut)
+        left_n, left = np.where(better, some_n, left_n), np.where(better, some, left)
     if rules.subset is not None:
-        # Features in random order within each node; only the first few are looked at.
-        pairs, which = np.unique(node * len(bins.bounds) + feature, return_inverse=True)
-        pair_node = pairs // len(bins.bounds)
-        order = np.lexsort((hashes(keys[pair_node], pairs % len(bins.bounds)), pair_node))
-        place = np.empty(len(pairs), np.int64)
-        place[order] = np.arange(len(pairs)) - np.searchsorted(pair_node, pair_node[order])
-        gain = np.where(place[which] < rules.subset, gain, 0.0)
-    order = np.lexsort((cut, feature, -gain, node))
-    order = order[np.append(True, node[order][1:] != node[order][:-1])] if len(order) else order
-    order = order[gain[order] > 1e-10 * score[order]]
-    at = node[order]
-    best.feature[at], best.cut[at], best.gain[at] = feature[order], cut[order], gain[order]
-    best.left_n[at], best.left_total[at] = left_n[order], left[order]
+        # Features that can split a node, in random order; only the first few are looked at.
+        able = np.flatnonzero(np.maximum.reduceat(gain, start) > 0)
+        of, order = node[start][able], hashes(keys[node[start][able]], feature[start][able])
+        order = np.lexsort((order, of))
+        late = np.arange(len(able)) - np.searchsorted(of, of[order]) >= rules.subset
+        closed = np.zeros(len(start), bool)
+        closed[able[order][late]] = True
+        gain = np.where(closed[group], 0.0, gain)
+    first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+    most = np.repeat(np.maximum.reduceat(gain, first), np.diff(np.append(first, len(node))))
+    at = np.flatnonzero((gain == most) & (gain > 0))
+    at = at[np.append(True, node[at][1:] != node[at][:-1])] if len(at) else at
+    best.feature[node[at]], best.cut[node[at]], best.gain[node[at]] = feature[at], cut[at], gain[at]
+    best.left_n[node[at]], best.left_total[node[at]] = left_n[at], left[at]
     return best
 
 
@@ -185,6 +189,20 @@ class GrownTree:
         self.key = np.append(self.key, hashes(np.repeat(self.key[parents], 2), np.tile([1, 2], len(parents)))[:len(new)])
         return new
 
+    def copy(self) -> GrownTree:
+        return GrownTree(**{k: v.copy() if isinstance(v, np.ndarray) else v for k, v in vars(self).items()})
+
+    def means(self, stops: list[Stop]) -> tuple[np.ndarray, np.ndarray]:
+        """For each stop and node the mean label of the leaf that the node is in or becomes, and whether that leaf lies above it."""
+        own = np.rint(self.total / np.maximum(self.n, 1)).astype(np.int64)
+        means, above = np.tile(own, (len(stops), 1)), np.zeros((len(stops), len(own)), bool)
+        for parent in np.flatnonzero(self.left != NONE):  # parents come before their children
+            for child in (self.left[parent], self.right[parent]):
+                for k, stop in enumerate(stops):
+                    if above[k, parent] or stop.ends(self.depth[parent], self.n[parent]):
+                        means[k, child], above[k, child] = means[k, parent], True
+        return means, above
+
     def nodes(self, bins: Bins, names: list[str], values: np.ndarray) -> dict[int, Node]:
         """The tree with feature names and thresholds on the features' own scale."""
         return {i: Node(None, None, None, None, float(self.n[i]), float(values[i])) if self.left[i] == NONE else
@@ -231,3 +249,50 @@ def node_sums(node: np.ndarray, weight: np.ndarray, target: np.ndarray, n_nodes:
     np.add.at(n, node[inside], weight[inside])
     np.add.at(total, node[inside], (weight * target)[inside])
     return n, total
+
+
+@dataclass(frozen=True)
+class Stop:
+    """Where a tree ends: nodes of ``max_depth``, or of fewer than ``min_split`` rows, stay leaves."""
+
+    max_depth: int | None = None
+    min_split: int = 2
+
+    def ends(self, depth: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return (n < self.min_split) | (False if self.max_depth is None else depth >= self.max_depth)
+
+
+def grow_below(tree: GrownTree, node: int, bins: Bins, rules: Rules, stops: list[Stop], weight: np.ndarray, label: np.ndarray,
+               row: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """Grow ``tree`` from ``node`` on until the last of ``stops`` ends it, on the rows that lie there.
+
+    Returns, for each stop, every row's mean label in the leaf it would reach in a tree that ends there. A
+    stricter stop only ends the same tree earlier, so one tree answers for all of them. Rows of weight 0 change
+    nothing and are only carried along.
+    """
+    mean, above = tree.means(stops)
+    means = np.repeat(mean[:, [node]], len(label), axis=1)
+    running = np.repeat(~above[:, [node]], len(label), axis=1)
+    nodes, at = np.array([node]), np.zeros(len(label), np.int64)
+    while len(nodes):
+        n, total = node_sums(at, weight, label, len(nodes))
+        inside = np.flatnonzero(at != NONE)
+        mean = np.rint(total / np.maximum(n, 1)).astype(np.int64)[at[inside]]
+        open_for_any = np.zeros(len(nodes), bool)
+        for values, going, stop in zip(means, running, stops):
+            values[inside] = np.where(going[inside], mean, values[inside])
+            ended = stop.ends(tree.depth[nodes], n)
+            going[inside] &= ~ended[at[inside]]
+            open_for_any |= ~ended
+        at = np.where(at == NONE, NONE, np.where(open_for_any[at], at, NONE))
+        found = choose_splits(bins, rules, tree.key[nodes], n, total, *cell_sums(at, weight, label, row, cell, len(bins.feature)))
+        chosen = np.flatnonzero(found.feature != NONE)
+        new = tree.learn(nodes, found, chosen)
+        place = np.full(len(nodes) + 1, NONE)  # the last one is for rows that have arrived
+        place[chosen] = np.arange(len(chosen))
+        moving = place[at] != NONE
+        left = bins.at_most(row, cell, found.feature[at], found.cut[at])
+        at = np.where(moving, 2 * place[at] + ~left, NONE)
+        held = moving[row]
+        row, cell, nodes = row[held], cell[held], new
+    return means
