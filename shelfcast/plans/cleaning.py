@@ -9,6 +9,7 @@ from shelfcast import schema as S
 from shelfcast.functions import features as FX
 from shelfcast.operators import cleaning as C
 from shelfcast.plans.oracle import LABELLED_CTE, UNLABELLED_CTE, with_ctes
+from shelfcast.session import scratch_path
 from shelfcast.sources.tables import labelled_rows, unlabelled_rows
 
 CLEANED_COLUMNS = [S.WEIGHT, S.FAT, S.VISIBILITY, S.SIZE]
@@ -20,12 +21,12 @@ def clean_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.clean_training_rows(rows).select(S.ROW_ID, *CLEANED_COLUMNS)
 
 
-def write_clean_training_table(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
-    """Write the whole labelled table with the training repairs applied; other columns are
-    unchanged. Overwrites ``out_path``."""
-    cleaned = C.clean_training_rows(labelled_rows(spark, base_dir))
-    cleaned.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def write_clean_training_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the whole labelled table with the training repairs applied, other columns unchanged,
+    and return the repaired values. Overwrites ``out_path``."""
+    out_path = out_path or scratch_path(spark, "clean-training-table")
+    C.clean_training_rows(labelled_rows(spark, base_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path).select(S.ROW_ID, *CLEANED_COLUMNS)
 
 
 def impute_weight_by_item_type(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,34 +48,67 @@ def predict_with_forest(rows: DataFrame, forest: list[Tree],
         "predicted_sales", F.expm1("prediction"))
 
 
-def attribute_rows(rows: DataFrame, forest: list[Tree], features: list[str],
-                   value_cols: dict[str, str] | None = None) -> DataFrame:
-    """(row_id, feature, value, contribution, base_value): exact attributions per row.
+def attribute_rows(rows: DataFrame, forest: list[Tree], features: list[str]) -> DataFrame:
+    """``attribute_features`` of rows that have a column for each feature."""
+    values = F.array(*[F.col(f).cast("double") for f in features])
+    return attribute_features(rows.select(S.ROW_ID, values.alias("features")), forest, features)
 
-    Rows are processed in Arrow batches on the executors; each batch is a few NumPy gathers
-    per leaf, so no row is handled in Python one at a time.
+
+def _matrix(arrays: pd.Series, width: int) -> np.ndarray:
+    return np.stack(arrays.to_numpy()).astype(float) if len(arrays) else np.zeros((0, width))
+
+
+def _used_features(forest: list[Tree], features: list[str]) -> tuple[ForestExplainer, list[int]]:
+    """An explainer for the features that the forest splits on, and their places among all."""
+    used = sorted({features.index(n.feature) for tree in forest for n in tree.values() if not n.is_leaf})
+    return ForestExplainer(forest, [features[i] for i in used]), used
+
+
+def attribute_features(rows: DataFrame, forest: list[Tree], features: list[str]) -> DataFrame:
+    """(row_id, feature, value, contribution, base_value): exact attributions of rows with a ``features`` array.
+
+    Rows are processed in Arrow batches on the executors; each batch is a few NumPy gathers per leaf, so no
+    row is handled in Python one at a time. Features that the forest never splits on contribute 0.
     """
     ship_library(rows.sparkSession)
-    explainer = ForestExplainer(forest, features)
+    explainer, used = _used_features(forest, features)
     names = np.array(features)
-    cols = value_cols or {f: f for f in features}
 
     def explain(batches):
         for pdf in batches:
-            x = np.column_stack([pdf[cols[f]].astype("float64").to_numpy() for f in features]) \
-                if len(pdf) else np.zeros((0, len(features)))
-            phi = explainer.contributions(x)
-            n = len(pdf)
+            x = _matrix(pdf["features"], len(features))
+            phi = np.zeros(x.shape)
+            phi[:, used] = explainer.contributions(x[:, used])
             yield pd.DataFrame({
-                "row_id": np.repeat(pdf[S.ROW_ID].to_numpy(), len(features)),
-                "feature": np.tile(names, n),
-                "value": x.reshape(-1),
-                "contribution": phi.reshape(-1),
-                "base_value": np.full(n * len(features), explainer.base_value),
-            })
-
-    return rows.select(S.ROW_ID, *[F.col(cols[f]).cast("double").alias(cols[f])
-                                   for f in features]).mapInPandas(explain, SHAP_DDL)
+                "row_id": np.repeat(pdf[S.ROW_ID].to_numpy(), len(features)), "feature": np.tile(names, len(x)),
+                "value": x.reshape(-1), "contribution": phi.reshape(-1), "base_value": explainer.base_value})
+
+    return rows.select(S.ROW_ID, "features").mapInPandas(explain, SHAP_DDL)
+
+
+def attribution_means(rows: DataFrame, forest: list[Tree], features: list[str], by: str) -> DataFrame:
+    """For each value of the text column ``by`` and each feature: ``n_rows``, ``mean_abs`` and ``mean_contribution``.
+
+    Every batch is summed where it is attributed, so only sums are shuffled. A null value is a group too.
+    """
+    ship_library(rows.sparkSession)
+    explainer, used = _used_features(forest, features)
+    names = np.array([features[i] for i in used], object)
+
+    def add_up(batches):
+        for pdf in batches:
+            groups, values = pd.factorize(pdf[by], use_na_sentinel=False)
+            phi = explainer.contributions(_matrix(pdf["features"], len(features))[:, used])
+            member = (groups == np.arange(len(values))[:, None]).astype(float)
+            yield pd.DataFrame({by: np.repeat(np.array([None if pd.isna(v) else v for v in values], object), len(used)), "feature": np.tile(names, len(values)),
+                                "sum_abs": (member @ np.abs(phi)).ravel(), "total": (member @ phi).ravel()})
+
+    sums = rows.select(by, "features").mapInPandas(add_up, f"{by} string, feature string, sum_abs double, total double").groupBy(
+        by, "feature").agg(F.sum("sum_abs").alias("sum_abs"), F.sum("total").alias("total"))
+    groups = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("feature", F.explode(F.lit(features)))
+    same = groups[by].eqNullSafe(sums[by]) & (groups["feature"] == sums["feature"])
+    mean = lambda c: F.coalesce(F.col(c) / F.col("n_rows"), F.lit(0.0))
+    return groups.join(sums, same, "left").select(groups[by], groups["feature"], "n_rows", mean("sum_abs").alias("mean_abs"), mean("total").alias("mean_contribution"))
 
 
 def shap_summary(shap: DataFrame, top: int = 20) -> DataFrame:

@@ -343,8 +343,8 @@ _SAVED: dict[tuple, str] = {}
 
 
 def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None) -> tuple[str, DataFrame]:
-    """Fit the tuned forest on the 'train' rows, save it with the preparation state, and
-    return the path and the saved model's metrics per split."""
+    """Fit the tuned forest on the 'train' rows, save it with the preparation state and its metrics
+    per split, and return the path and the metrics."""
     path = path or scratch_path(spark, "sales-model")
     rows = split_training_rows(spark, base_dir)
     forest = fitted_model(spark, base_dir, "forest")
@@ -352,8 +352,9 @@ def train_and_save(spark: SparkSession, base_dir: str, path: str | None = None)
     loaded = SalesModel.load(spark, path)
     preds = loaded.predict_features(rows)
     metrics = regression_metrics(preds.withColumn("model", F.lit("forest")), ["model", "split"])
+    metrics.select("model", "split", "n", "r2", "rmse").write.mode("overwrite").parquet(f"{path}/metrics")
     _SAVED[session_key(spark, base_dir)] = path
-    return path, metrics.select("model", "split", "n", "r2", "rmse")
+    return path, spark.read.parquet(f"{path}/metrics")
 
 
 def train_and_save_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast import schema as S
 from shelfcast.functions import features as FX
 from shelfcast.operators.quantiles import exact_quantiles, group_mode
-from shelfcast.session import materialize
+from shelfcast.session import materialize, scratch_path
 from shelfcast.sources.tables import labelled_rows, read_table, unlabelled_rows
 
 # Most distinct values a learned vocabulary or per-group statistic may have. Every level of a
@@ -294,6 +294,15 @@ def training_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
                                             FX.log_label(S.SALES).alias("label"))
 
 
+def write_training_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the training feature table and the state it was prepared with to the folders ``features`` and
+    ``state`` of ``out_dir``, overwriting both, and return the former."""
+    out_dir = out_dir or scratch_path(spark, "training-features")
+    fitted_state(spark, base_dir).to_table(spark).write.mode("overwrite").parquet(f"{out_dir}/state")
+    training_feature_table(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/features")
+    return spark.read.parquet(f"{out_dir}/features")
+
+
 def scoring_feature_table(spark: SparkSession, base_dir: str, stats: str = "fitted") -> DataFrame:
     """Unlabelled rows prepared with the labelled table's fitted state."""
     state = fitted_state(spark, base_dir)
