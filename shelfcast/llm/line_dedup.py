@@ -6,9 +6,12 @@ with a smaller id or further up in the same text. Of each passage the first copy
 Comparing every run of ``min_words`` words would take many times the room of the texts, so
 few words are looked up first. Each text picks seeds, short runs of words whose hash is the
 smallest among their neighbours. Seeds depend on nearby words alone, and every run of
-``min_words`` words holds one, so equal passages share their seeds wherever they stand. Only
-runs whose own seed occurs elsewhere are compared, by 96 bits of hash over their bytes. Texts
-equal as a whole are found by a digest.
+``min_words`` words holds one, so equal passages share their seeds wherever they stand.
+
+Long passages are settled by their seeds: where the runs that begin at two neighbouring seeds both stand
+in an earlier document, equally far apart, so does all between them. Only the runs at the ends of such
+stretches are compared one by one, by 96 bits of hash over their bytes. Texts equal as a whole are
+found by a digest.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.words import _BASE, blocks, mix, text_buffer, word_spans
@@ -72,7 +75,7 @@ class Words:
         self.starts, self.ends = word_spans(data, offsets)
         self.text = np.searchsorted(offsets, self.starts, side="right") - 1
         self.min_words, self.seed_words = min_words, max(1, min_words // 4)
-        self.seeds, self.hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        self.seeds, self.hashes, self.following = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
         if len(self.starts) < min_words:
             return
         self.bytes = _byte_hashes(data, self.starts, self.ends)
@@ -83,6 +86,9 @@ class Words:
         around = np.zeros(near - 1, np.uint64)
         self.seeds = np.flatnonzero(_sliding(np.maximum, np.concatenate((around, self.least, around)), near) == seeds)
         self.hashes = seeds[self.seeds]
+        # The run that begins with each seed; 0 where the text ends before it does.
+        at = np.minimum(self.seeds, len(whole) - 1)
+        self.following = np.where((at == self.seeds) & whole[at], _runs(*self.bytes, min_words, _BASE)[at], np.uint64(0))
 
     def runs(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word and two hashes of each run of ``min_words`` words whose own seed, the smallest in it, is ``repeated``."""
@@ -117,7 +123,8 @@ def _find_seeds(min_words: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(long + a)), pa.array(digests, pa.binary()),
                      pa.array([int.from_bytes(d[:8], "little", signed=True) for d in digests], pa.int64()),
-                     _lists(n[long], seeds.view(np.int64), pa.int64())], ["id", "digest", "short", "seeds"])
+                     _lists(n[long], seeds.view(np.int64), pa.int64()), _lists(n[long], words.following.view(np.int64), pa.int64()),
+                     _lists(n[long], words.seeds - np.searchsorted(words.text, of), pa.int32())], ["id", "digest", "short", "seeds", "runs", "at"])
     return run
 
 
@@ -180,15 +187,31 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     prepare_workers(docs.sparkSession)
     docs = docs.drop(removed_col)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    found = materialize(source.mapInArrow(_find_seeds(min_words), "id long, digest binary, short long, seeds array<long>"), "seeds")
+    found = materialize(source.mapInArrow(_find_seeds(min_words), "id long, digest binary, short long, seeds array<long>, runs array<long>, at array<int>"), "seeds")
     firsts = found.groupBy("digest").agg(F.min("id").alias("keep"), F.max("id").alias("last")).where("keep < last").drop("last")
     copies = materialize(found.select("id", "digest").join(firsts, "digest").where("id != keep").select("id").distinct(), "copies")
 
-    seeds = found.select("id", "short", F.posexplode("seeds").alias("nth", "seed")).withColumn("key", F.shiftright("seed", 1))
+    seeds = found.select("id", "short", F.posexplode(F.arrays_zip("seeds", "runs", "at")).alias("nth", "s")).select(
+        "id", "short", "nth", F.col("s.seeds").alias("seed"), F.shiftright("s.seeds", 1).alias("key"), F.nullif("s.runs", F.lit(0)).alias("run"), "s.at")
     repeated = (seeds.groupBy("key").agg(F.min("short").alias("a"), F.max("short").alias("b"), F.max(F.col("seed").bitwiseAND(1)).alias("twice"))
                 .where("a != b or twice = 1").select("key"))
-    by_text = (seeds.select("id", "nth", "key").join(repeated, "key").groupBy("id").agg(F.collect_list("nth").alias(_SEEDS))
-               .join(copies, "id", "left_anti").withColumnRenamed("id", _OF))
+    hits = materialize(seeds.select("id", "nth", "key", "run", "at").join(repeated, "key").join(copies, "id", "left_anti")
+                       .repartition("id").dropDuplicates(["id", "nth"]), "repeated-seeds")
+    earliest = hits.where("run is not null").groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+    other = F.col("first.id") < F.col("id")
+    placed = hits.join(earliest, "run", "left").select(
+        "id", "nth", "key", "at", F.when(other, F.struct(F.col("first.id").alias("of"), (F.col("at") - F.col("first.at")).alias("shift"))).alias("copy"))
+    in_text = Window.partitionBy("id").orderBy("nth")  # a row for some words of a text
+    before = lambda c: F.lag(c).over(in_text)
+    placed = placed.withColumn("before", F.when((before("nth") == F.col("nth") - 1) & (before("copy") == F.col("copy")), before("at")))
+    placed = materialize(placed.withColumn("stretch", F.max(F.when(F.col("before").isNull(), F.col("at"))).over(in_text)), "placed-seeds")
+    settled = placed.where("copy is not null").select("id", F.coalesce("before", "at").alias("begin"), (F.col("at") + min_words).alias("end"))
+
+    # Runs hold their own seed, so those of a seed this far into a stretch all begin in it.
+    inside = F.col("copy").isNotNull() & (F.col("at") - F.col("stretch") >= min_words - max(1, min_words // 4))
+    ends = placed.where(~inside).select("id", "nth", "key")
+    by_text = (ends.join(ends.groupBy("key").count().where("count > 1"), "key").groupBy("id").agg(F.collect_list("nth").alias(_SEEDS))
+               .withColumnRenamed("id", _OF))
     runs = materialize(docs.join(by_text, F.col(id_col) == F.col(_OF), "left").drop(_OF).mapInArrow(
         _find_runs(id_col, text_col, min_words), "one long, two int, id long, at int"), "runs")
     first = (runs.groupBy("one", "two").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
@@ -196,7 +219,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     begin = F.when(F.col("id") == F.col("keep"), F.greatest("at", F.col("keep_at") + min_words)).otherwise(F.col("at"))
     spans = (runs.join(first, ["one", "two"]).where("id != keep or at != keep_at")
              .select("id", begin.alias("begin"), (F.col("at") + min_words).alias("end"))
-             .union(copies.select("id", F.lit(0), F.lit(_TO_THE_END)))
+             .union(settled).union(copies.select("id", F.lit(0), F.lit(_TO_THE_END)))
              .groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias(_SPANS)).withColumnRenamed("id", _OF))
     return (docs.join(spans, F.col(id_col) == F.col(_OF), "left").drop(_OF)
             .mapInArrow(_remove(text_col, removed_col), docs.withColumn(removed_col, F.lit(0).cast("long")).schema))
