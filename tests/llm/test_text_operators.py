@@ -161,6 +161,18 @@ def test_benchmark_passages_with_every_long_word_edited(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in got} == {(i, i, 12) for i in range(20)}
 
 
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    """Made-up questions: seven words, Chinese and Thai, inside other text of the same script."""
+    items = ["Which river runs through the old town?", "中国的首都是哪一座城市以及它有多少人口和多大的面积呢", "เมืองหลวงของประเทศไทยคือเมืองอะไรและมีประชากรเท่าไร", "Is it so?"]
+    around = ["some words before", "这是一段关于地理的文字其中包含", "นี่คือข้อความ", "well"]
+    docs = [(i, f"{x}{' ' if i in (0, 3) else ''}{item}{' ' if i in (0, 3) else ''}{x}") for i, (x, item) in enumerate(zip(around, items))]
+    docs += [(10, items[1].replace("首都", "省会")), (11, around[1] * 9), (12, around[2] * 9)]
+    got = decontamination.find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                  spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits > 0) for r in got} == {(0, 0, False), (1, 1, False), (2, 2, False), (10, 1, True)}
+    assert all(docs[r.doc_id][1][r.start:r.end] == items[r.item_id] for r in got if not r.edits)
+
+
 def test_token_totals_follow_changes_once(spark, odd, tokenizer, tmp_path):
     path = str(tmp_path / "rollup")
     token_counts.create_rollup(spark, path)
