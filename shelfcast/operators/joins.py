@@ -18,7 +18,12 @@ def attach(df: DataFrame, stats: DataFrame, keys: list[str], how: str = "left",
     the large side, above it both sides are shuffled and AQE splits skewed keys. With
     ``null_safe`` a null key matches a null key.
     """
-    stats = materialize(stats, "group-statistics")
+    return join_written(df, materialize(stats, "group-statistics"), keys, how, null_safe)
+
+
+def join_written(df: DataFrame, stats: DataFrame, keys: list[str], how: str = "left",
+                 null_safe: bool = False) -> DataFrame:
+    """``attach`` for a table that is read from storage, or so small that its size doesn't matter."""
     if not null_safe:
         return df.join(stats, on=keys, how=how)
     renamed = stats.withColumnsRenamed({k: f"__k_{k}" for k in keys})

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import attach
+from shelfcast.operators.joins import attach, join_written
 from shelfcast.operators.ranking import running_total
 from shelfcast.session import materialize
 
@@ -58,7 +58,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str | Column,
              .otherwise(F.col("__b")[i]).alias(f"__lo{i}"),
             F.when(whole | F.lit(hi_p[i] >= 1.0), F.col("__max"))
              .otherwise(F.col("__b")[len(probs) + i]).alias(f"__hi{i}"))]), "quantile-brackets")
-    joined = attach(base, bounds, gk, how="inner", null_safe=True)
+    joined = join_written(base, bounds, gk, how="inner", null_safe=True)
 
     below = joined.groupBy(*gk).agg(*[
         F.count_if(F.col("__v") < F.col(f"__lo{i}")).alias(f"__below{i}")
