@@ -77,7 +77,7 @@ def _refreshed(rows: DataFrame, bins: Bins, trees: list) -> DataFrame:
     return rows.mapInArrow(run, rows.schema)
 
 
-def _grow(rows: DataFrame, bins: Bins, latest: list, s: Boosting) -> GrownTree:
+def _grow(rows: DataFrame, bins: Bins, latest: list, s: Boosting, one_part: bool) -> GrownTree:
     """One tree on the residuals. Where the leaves run out, the splits of a level that gain most are made."""
     tree, open_nodes, leaves = GrownTree(), np.zeros(1, np.int64), 1
     rules = Rules(s.min_rows, s.l2)
@@ -88,7 +88,7 @@ def _grow(rows: DataFrame, bins: Bins, latest: list, s: Boosting) -> GrownTree:
             left, node = _residuals(batch, bins, latest, tree)
             return [(at[node], np.ones(len(node), np.int64), left)]
 
-        found = find_splits(rows, bins, rules, tree.key[open_nodes], place)
+        found = find_splits(rows, bins, rules, tree.key[open_nodes], place, one_part)
         can = np.flatnonzero(found.feature != NONE)
         if s.max_depth is not None:
             can = can[tree.depth[open_nodes[can]] < s.max_depth]
@@ -119,15 +119,15 @@ def fit_boosted_trees(rows: DataFrame, settings: Boosting, id_col: str, label: s
         n, total = binned.agg(F.count("*"), F.sum("label")).first()
         base = round(total / n)
         binned = binned.withColumn("label", F.col("label") - base).cache()
-        trees, latest = [], []
+        trees, latest, one_part = [], [], binned.rdd.getNumPartitions() == 1
         for done in range(1, settings.rounds + 1):
-            tree = _grow(binned, bins, latest, settings)
+            tree = _grow(binned, bins, latest, settings, one_part)
             values = np.rint(settings.rate * tree.total / (tree.n + settings.l2)).astype(np.int64)
             trees.append(tree.nodes(bins, [str(i) for i in range(n_features)], values / UNIT))
             latest.append((tree, values))
             if len(latest) == REFRESH and done < settings.rounds:
                 fresh = write(_refreshed(binned, bins, latest), "boosting-rows").cache()
                 binned.unpersist()
-                binned, latest = fresh, []
+                binned, latest, one_part = fresh, [], fresh.rdd.getNumPartitions() == 1
         binned.unpersist()
     return BoostedTrees(base / UNIT, trees, n_features)

@@ -74,12 +74,12 @@ Placed = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def find_splits(rows: DataFrame, bins: Bins, rules: Rules, keys: np.ndarray,
-                place: Callable[[pa.RecordBatch], list[Placed]]) -> Splits:
+                place: Callable[[pa.RecordBatch], list[Placed]], one_part: bool = False) -> Splits:
     """The best split of every node, from one pass over ``rows``.
 
     ``place`` says in which of ``len(keys)`` nodes the rows of a batch lie, once for each tree. Each task adds
     up its rows by node and cell; the sums of a node meet in one task, as they are bounded by the number of
-    bins, and only the chosen splits come to the driver.
+    bins, and only the chosen splits come to the driver. Rows in ``one_part`` need no shuffle.
     """
     n_cells, n_nodes = len(bins.feature), len(keys)
     names = ["node", "cell", "n", "total"]
@@ -118,7 +118,8 @@ def find_splits(rows: DataFrame, bins: Bins, rules: Rules, keys: np.ndarray,
 
     ddl = "node long, cell long, n long, total long"
     tasks = max(1, min(n_nodes, n_nodes * n_cells >> 16))
-    found = (rows.mapInArrow(add_up, ddl).repartition(tasks, "node")
+    sums = rows.mapInArrow(add_up, ddl)
+    found = ((sums if one_part else sums.repartition(tasks, "node"))
              .mapInArrow(choose, "node long, n long, total long, feature long, cut long, gain double, left_n long, left_total long").toPandas())
     out = Splits.none(*np.zeros((2, n_nodes), np.int64))
     for name, values in vars(out).items():
