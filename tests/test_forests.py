@@ -98,3 +98,22 @@ def test_equal_labels_and_equal_rows_stay_one_leaf(spark, subset):
     label = np.array([1, 1, 1, 1]) * UNIT
     means = grow_below(tree, 0, bins, Rules(subset=subset), [Stop()], np.ones(4, np.int64), label, *bins.cells(np.array([[0.0], [1.0], [0.0], [1.0]])))
     assert tree.left.tolist() == [NONE] and means.tolist() == [label.tolist()]
+
+
+def test_indicators_given_by_place_make_the_same_forest(spark, monkeypatch):
+    """Made-up rows with three indicators, as whole arrays and as short rows, in tasks and by sums over all rows."""
+    rng = np.random.default_rng(2)
+    x, kind = rng.normal(size=(400, 2)), rng.integers(0, 4, 400)
+    y = x[:, 0] + (kind == 2) * 3.0
+    whole = np.column_stack([x, kind[:, None] == np.arange(1, 4)]).astype(float)
+    names, setting = ["a", "b", "k1", "k2", "k3"], ForestSetting(5, 4, min_leaf=3)
+    short = spark.createDataFrame([(i, r, [int(k) - 1] * int(k > 0), float(v)) for i, (r, k, v) in enumerate(zip(x.tolist(), kind, y))],
+                                  "row_id long, features array<double>, ones array<int>, label double")
+
+    def predictions(rows) -> np.ndarray:
+        return ForestScorer(load_forest(forests.grow_forest(rows, setting, 9, names, max_bins=32)), names).predict(whole)
+
+    want = predictions(as_frame(spark, whole, y))
+    assert np.abs(predictions(short) - want).max() < 1e-9
+    monkeypatch.setattr(forests, "TASK_ROWS", 50)
+    assert np.abs(predictions(short) - want).max() < 1e-9

@@ -61,6 +61,19 @@ def test_least_squares_matches_numpy(spark):
     assert design @ np.append(coef, intercept) == pytest.approx(design @ want, abs=1e-8)
 
 
+def test_least_squares_by_group_matches_numpy(spark):
+    """Indicators 2 to 5 of a row exclude each other; a fifth of the rows have none of them."""
+    rng = np.random.default_rng(4)
+    x, group, other = rng.normal(size=(500, 2)), rng.integers(0, 5, 500), rng.integers(0, 2, 500)
+    y = x @ np.array([1.0, -0.5]) + group * 0.7 + other * 2.0 + rng.normal(scale=0.1, size=500)
+    ones = [[0] * int(o) + [int(g)] * int(g > 0) for g, o in zip(group, other)]
+    df = spark.createDataFrame(list(zip(x.tolist(), ones, y.tolist())), "features array<double>, ones array<int>, label double")
+    coef, intercept = M.fit_least_squares(df, 7, (3, 4))
+    design = np.column_stack([x, other, group[:, None] == np.arange(1, 5), np.ones(500)])
+    want, *_ = np.linalg.lstsq(design, y, rcond=None)
+    assert np.append(coef, intercept) == pytest.approx(want, abs=1e-8)
+
+
 def test_regression_metrics_match_direct_computation(spark):
     rng = np.random.default_rng(5)
     label = rng.normal(size=300)
