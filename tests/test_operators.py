@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import quantiles as Q
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ranking import row_number_within
+from shelfcast.plans.analysis import approx_distinct_items_per_outlet
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +90,12 @@ def test_attach_null_safe_keys(spark):
     stats = spark.createDataFrame([(None, 10), ("a", 20)], "k string, s int")
     got = {r["id"]: r["s"] for r in attach(rows, stats, ["k"], null_safe=True).collect()}
     assert got == {1: 10, 2: 20, 3: None}
+
+
+def test_item_sketches_are_kept_for_outlets_not_rows(spark, tmp_path):
+    rows = [(i % 40, f"o{i % 2}" if i % 5 else None, f"i{i % 8}") for i in range(80)]
+    spark.createDataFrame(rows, "row_id long, Outlet_Identifier string, Item_Identifier string").write.parquet(f"{tmp_path}/labelled_sales.parquet")
+    got = approx_distinct_items_per_outlet(spark, str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {(o, len({i for _, x, i in rows if x == o}), len({r for r, x, _ in rows if x == o})) for o in ("o0", "o1", None)}
+    sketches = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("row_id" in line for line in sketches)
