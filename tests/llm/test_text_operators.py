@@ -8,11 +8,13 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (bpe, decontamination, fingerprints, jaccard_join, language, line_dedup, lm_scoring, personal_data,
                            quality, token_counts)
+from shelfcast.llm.words import hash_spans, text_buffer, word_spans
 
 SCHEMA = "doc_id long, text string, score string, spans string, removed_words string"
 ODD_TEXTS = [None, "", "   \n\t", "one", "One  two", "word " * 30_000, "x" * 50_000, "same text here, twice over", "same text here, twice over", "ä€😀 é z"]
@@ -258,3 +260,14 @@ def test_empty_tables(spark, odd, tokenizer):
     assert lm_scoring.score_texts(none, F.lit(True)).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
     assert bpe.encode_texts(none, tokenizer).count() == 0
+
+
+def test_rare_words_are_told_from_all_documents(spark):
+    texts = ["red fox", "fox red fox", "", "Blue  red fox sea", None] * 700 + ["sea blue"]
+    source = spark.createDataFrame([(t,) for t in texts], "text string").where("text is not null")
+    keys, counts = decontamination.count_in_documents(source, ["blue sea fox red"])
+    n = dict(zip(keys.tolist(), counts.tolist()))
+    data, offsets = text_buffer(pa.array(["blue sea fox red"]))
+    hashes = hash_spans(data, word_spans(data, offsets)[0], int(offsets[-1]))
+    assert [n[h] for h in hashes.tolist()] == [701, 701, 2800, 2100]
+    assert [n[h] for h in decontamination.word_pairs(hashes).tolist()] == [0, 0, 700]
