@@ -8,6 +8,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -271,3 +272,17 @@ def test_rare_words_are_told_from_all_documents(spark):
     hashes = hash_spans(data, word_spans(data, offsets)[0], int(offsets[-1]))
     assert [n[h] for h in hashes.tolist()] == [701, 701, 2800, 2100]
     assert [n[h] for h in decontamination.word_pairs(hashes).tolist()] == [0, 0, 700]
+
+
+def test_every_word_has_a_part_in_the_mixer(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TASK_WORDS", 20)
+    listed = sorted({w for w in words(random.Random(7), 150).split()})
+    counts = spark.sparkContext.broadcast(np.full((len(lm_scoring.ORDERS), 1 << lm_scoring.TABLE_BITS, 2), 9, np.float32))
+
+    def learned(some: list[str]) -> np.ndarray:
+        table = spark.createDataFrame([(w,) for w in some], "word string").withColumn("hash", F.xxhash64("word"))
+        return lm_scoring.train_on_all(table, len(listed), counts)[0]
+
+    whole = learned(listed)
+    assert np.array_equal(whole, learned(listed[::-1]))
+    assert not any(np.array_equal(whole, learned([w for w in listed if w != gone])) for gone in (listed[0], listed[50], listed[-1]))
