@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import schema as S
-from shelfcast.plans.preparation import PreparationState, fit_preparation, prepare_rows, prepare_short
+from shelfcast.plans.preparation import PreparationState, fit_preparation, prepare_rows, prepare_short, written_labelled_rows
 
 COLUMNS = [S.ROW_ID, S.WEIGHT, S.FAT, S.VISIBILITY, S.ITEM_TYPE, S.PRICE, S.OUTLET, S.YEAR, S.SIZE, S.LOCATION, S.OUTLET_TYPE]
 DDL = ", ".join(f"{c} {k}" for c, k in zip(COLUMNS, "bigint,double,string,double,string,double,string,bigint,string,string,string".split(",")))
@@ -54,3 +54,11 @@ def test_short_rows_hold_only_the_indicators_that_are_one(spark, state):
     got = prepare_short(state, spark.createDataFrame(ROWS, DDL)).select(S.ROW_ID, "features", "ones").collect()
     assert {r[S.ROW_ID]: len(r.features) for r in got} == dict.fromkeys(EXPECTED, 10)
     assert {r[S.ROW_ID]: r.ones for r in got} == {i: [p for p, v in enumerate(row[10:]) if v] for i, row in EXPECTED.items()}
+
+
+def test_labelled_rows_are_collapsed_once_for_all_that_learn_from_them(spark, tmp_path):
+    once = spark.createDataFrame(ROWS, DDL)
+    once.union(once).write.parquet(f"{tmp_path}/labelled_sales.parquet")
+    rows = written_labelled_rows(spark, str(tmp_path))
+    assert rows.count() == len(ROWS)
+    assert written_labelled_rows(spark, str(tmp_path)) is rows
