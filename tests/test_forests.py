@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 from test_boosting import as_frame, made_up_rows
 
-from shelfcast.functions.growing import NONE, UNIT, GrownTree, Rules, Stop, bootstrap_weights, grow_below
+from shelfcast.functions.growing import NONE, UNIT, Bins, GrownTree, Rules, Stop, bootstrap_weights, grow_below
 from shelfcast.functions.trees import ForestScorer
 from shelfcast.operators import forests
 from shelfcast.operators.forests import ForestSetting
-from shelfcast.operators.tree_rows import learn_bins
+from shelfcast.operators.tree_rows import find_splits, learn_bins
 from shelfcast.plans.forest import load_forest
 
 
@@ -117,3 +117,30 @@ def test_indicators_given_by_place_make_the_same_forest(spark, monkeypatch):
     assert np.abs(predictions(short) - want).max() < 1e-9
     monkeypatch.setattr(forests, "TASK_ROWS", 50)
     assert np.abs(predictions(short) - want).max() < 1e-9
+
+
+@pytest.mark.parametrize("size", [1, 1 << 34, 1 << 42])
+def test_sums_of_a_node_are_exact_for_targets_of_any_size(spark, size):
+    """The last two outgrow, after some batches and at once, the number that holds a cell's rows and targets."""
+    rng = np.random.default_rng(3)
+    x, label = rng.integers(0, 2, (3000, 2)), rng.integers(-size, size + 1, 3000)
+    bins = Bins([np.zeros(1)] * 2, np.zeros(2, np.int64))
+    cells = [[int(bins.first[f]) + 1 for f in np.flatnonzero(v)] for v in x]
+    rows = spark.createDataFrame([(i, int(y), c) for i, (y, c) in enumerate(zip(label, cells))], "id long, label long, cells array<int>").coalesce(1)
+
+    def place(batch):
+        ids = batch.column("id").to_numpy()
+        return [(ids % 3 - 1, 1 + ids % 2, batch.column("label").to_numpy())]
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        found = find_splits(rows, bins, Rules(), np.zeros(2, np.uint64), place)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    ids = np.arange(3000)
+    for node in range(2):
+        own = ids % 3 - 1 == node
+        weight, feature = 1 + ids % 2, found.feature[node]
+        left = own & (x[:, feature] == 0)
+        assert (found.n[node], found.total[node]) == (weight[own].sum(), (weight * label)[own].sum())
+        assert (found.left_n[node], found.left_total[node]) == (weight[left].sum(), (weight * label)[left].sum())
