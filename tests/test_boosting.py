@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfcast.functions.growing import NONE, UNIT
-from shelfcast.operators import boosting
+from shelfcast.operators import boosting, boosting_blocks
 from shelfcast.operators.tree_rows import learn_bins
 
 
@@ -97,3 +97,21 @@ def test_bins_hold_similar_numbers_of_rows(spark):
     row, cell = bins.cells(x)
     assert NONE not in cell and len(row) == sum((np.searchsorted(b, x[:, f]) != bins.common[f]).sum() for f, b in enumerate(bins.bounds))
 
+
+@pytest.mark.parametrize("settings", [boosting.Boosting(rounds=5, rate=0.3, max_depth=4, l2=1.0, max_bins=16),
+                                      boosting.Boosting(rounds=5, rate=0.1, max_leaves=9, min_rows=5, max_bins=32)])
+def test_rows_in_memory_and_passes_over_a_table_give_the_same_trees(spark, monkeypatch, settings):
+    x, y = made_up_rows(300)
+    # The three indicators come last, as the places of those that are 1.
+    rows = spark.createDataFrame([(i, [a[0], a[1], a[5]], np.flatnonzero(a[2:5]).tolist(), b) for i, (a, b) in enumerate(zip(x.tolist(), y.tolist()))],
+                                 "row_id long, features array<double>, ones array<int>, label double")
+    monkeypatch.setattr(boosting_blocks, "BLOCK_ROWS", (50, 60))
+    monkeypatch.setattr(boosting_blocks, "RENEW", 2)
+    fit = lambda: boosting.fit_boosted_trees(rows, settings, "row_id", indicators=3)
+    held = fit()
+    monkeypatch.setattr(boosting_blocks, "MOST_AT_ONCE", 1)
+    merged = fit()
+    monkeypatch.setattr(boosting, "MOST_SUMS", 0)
+    passes = fit()
+    assert held.trees == merged.trees == passes.trees
+    assert {n.feature for t in held.trees for n in t.values()} & {"3", "4", "5"}
