@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfcast.functions.growing import NONE, UNIT
-from shelfcast.operators import boosting, boosting_blocks
+from shelfcast.operators import boosting, boosting_blocks, tree_rows
 from shelfcast.operators.tree_rows import learn_bins
 
 
@@ -115,3 +115,12 @@ def test_rows_in_memory_and_passes_over_a_table_give_the_same_trees(spark, monke
     passes = fit()
     assert held.trees == merged.trees == passes.trees
     assert {n.feature for t in held.trees for n in t.values()} & {"3", "4", "5"}
+
+
+def test_sums_passed_on_in_small_pieces_give_the_same_trees(spark, monkeypatch):
+    rows = as_frame(spark, *made_up_rows(300))
+    monkeypatch.setattr(boosting, "MOST_SUMS", 0)
+    fit = lambda: boosting.fit_boosted_trees(rows, boosting.Boosting(rounds=2, max_depth=3, max_bins=16), "row_id").trees
+    whole = fit()
+    monkeypatch.setattr(tree_rows, "_PIECE", 7)
+    assert fit() == whole
